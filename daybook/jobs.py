@@ -8,9 +8,12 @@ checkpoint folder (``spark.checkpoint.dir``) unless given ``store_dir``.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
-from daybook.operators import fact, kpi, metrics, snapshot
+from daybook.functions.dates import as_date
+from daybook.operators import fact, kpi, metrics, reports, snapshot, views
 from daybook.operators.snapshot import AS_WRITTEN, CORRECTED, DEFAULT_END, DEFAULT_START
 from daybook.sources.ingest import CleanSources, clean_sources
 from daybook.sources.raw import read_sources
@@ -92,3 +95,232 @@ def transaction_fact_load_corrected(spark: SparkSession, source_dir: str, start=
                                     end=DEFAULT_END) -> DataFrame:
     """Transaction fact with real days since the previous transaction day."""
     return fact_frame(spark, source_dir, start, end, CORRECTED)
+
+
+# --- views and sample queries ------------------------------------------------------------
+
+def _snapshot_on(spark, source_dir, days, semantics) -> DataFrame:
+    return snapshot.account_snapshots(load_clean(spark, source_dir), semantics=semantics,
+                                      days=days)
+
+
+def account_profile(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Identity and lifecycle of every account on the report date."""
+    return views.account_profile(_snapshot_on(spark, source_dir, [as_of], AS_WRITTEN), as_of)
+
+
+def account_engagement(spark: SparkSession, source_dir: str, start=DEFAULT_START,
+                       end=DEFAULT_END) -> DataFrame:
+    """Daily metrics with engagement segments and calendar parts."""
+    return views.account_engagement(_metrics(spark, source_dir, start, end, AS_WRITTEN))
+
+
+def _report(spark, source_dir, as_of, semantics) -> DataFrame:
+    as_of = as_date(as_of)
+    if semantics == AS_WRITTEN:
+        days = [as_of]
+    else:
+        first = min(as_date(DEFAULT_START), as_of)
+        days = [d for d in (as_of - timedelta(days=7), as_of - timedelta(days=1), as_of)
+                if d >= first]
+    snap = _snapshot_on(spark, source_dir, days, semantics)
+    kpi_rows = kpi.active_users_7d(spark, snap, semantics=semantics, days=days)
+    return views.active_users_report(kpi_rows, as_of, semantics)
+
+
+def active_users_report(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """One day's KPI report, as the warehouse view computes it (trend columns NULL)."""
+    return _report(spark, source_dir, as_of, AS_WRITTEN)
+
+
+def active_users_report_corrected(spark: SparkSession, source_dir: str,
+                                  as_of=DEFAULT_AS_OF) -> DataFrame:
+    """One day's corrected KPI report with day and week changes by calendar day."""
+    return _report(spark, source_dir, as_of, CORRECTED)
+
+
+def transaction_report(spark: SparkSession, source_dir: str, start=DEFAULT_START,
+                       end=DEFAULT_END) -> DataFrame:
+    """Transaction fact with velocity, phase, recency and calendar labels."""
+    return views.transaction_report(fact_frame(spark, source_dir, start, end, AS_WRITTEN))
+
+
+def transaction_report_corrected(spark: SparkSession, source_dir: str, start=DEFAULT_START,
+                                 end=DEFAULT_END) -> DataFrame:
+    """Transaction report over the corrected fact (real recency segments)."""
+    return views.transaction_report(fact_frame(spark, source_dir, start, end, CORRECTED))
+
+
+def active_user_trend(spark: SparkSession, source_dir: str, start=DEFAULT_START,
+                      end=DEFAULT_END) -> DataFrame:
+    """Daily users with open accounts, active users and rate, in date order."""
+    return views.active_user_trend(kpi_frame(spark, source_dir, start, end, AS_WRITTEN))
+
+
+def status_distribution(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Accounts and percentage per status on the report date."""
+    return views.status_distribution(_snapshot_on(spark, source_dir, [as_of], AS_WRITTEN), as_of)
+
+
+def top_active_accounts(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
+                        k: int = 10) -> DataFrame:
+    """The k open accounts with the most transactions in the last 7 days."""
+    return views.top_active_accounts(_snapshot_on(spark, source_dir, [as_of], AS_WRITTEN),
+                                     as_of, k)
+
+
+# --- dashboard reports ---------------------------------------------------------------
+
+def _corrected_on(spark, source_dir, days) -> DataFrame:
+    return _snapshot_on(spark, source_dir, days, CORRECTED)
+
+
+def average_account_age(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Mean account age overall, by status and by type."""
+    return reports.average_account_age(_corrected_on(spark, source_dir, [as_of]), as_of)
+
+
+def account_totals(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Total, open and closed accounts with their change from the day before."""
+    as_of = as_date(as_of)
+    days = [as_of - timedelta(days=1), as_of]
+    return reports.account_totals(_corrected_on(spark, source_dir, days), as_of)
+
+
+def lifecycle_distribution(spark: SparkSession, source_dir: str,
+                           as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Accounts and share per lifecycle category."""
+    return reports.lifecycle_distribution(_corrected_on(spark, source_dir, [as_of]), as_of)
+
+
+def status_by_type(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Open and closed accounts and open rate per account type."""
+    return reports.status_by_type(_corrected_on(spark, source_dir, [as_of]), as_of)
+
+
+def churn_risk(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, k: int = 10,
+               critical: int = 50, high: int = 36, medium: int = 30) -> DataFrame:
+    """Open accounts most at risk of churning."""
+    return reports.churn_risk(_corrected_on(spark, source_dir, [as_of]), as_of, k, critical,
+                              high, medium)
+
+
+def reopening_success(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Reopened accounts still open or closed again."""
+    return reports.reopening_success(_corrected_on(spark, source_dir, [as_of]), as_of)
+
+
+def reopening_success_by_quarter(spark: SparkSession, source_dir: str,
+                                 as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Reopening success per quarter of the last reopening."""
+    return reports.reopening_success_by_quarter(_corrected_on(spark, source_dir, [as_of]), as_of)
+
+
+def velocity_distribution(spark: SparkSession, source_dir: str,
+                          as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Share of accounts per 7-day velocity band."""
+    return reports.velocity_distribution(_corrected_on(spark, source_dir, [as_of]), as_of)
+
+
+def maturity_analysis(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Accounts, 7-day active accounts and mean 7-day volume per maturity band."""
+    return reports.maturity_analysis(_corrected_on(spark, source_dir, [as_of]), as_of)
+
+
+def engagement_distribution(spark: SparkSession, source_dir: str,
+                            as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Accounts and share per engagement score."""
+    snap = _snapshot_on(spark, source_dir, [as_of], AS_WRITTEN)
+    engagement = views.account_engagement(metrics.account_metrics_daily(snap, AS_WRITTEN))
+    return reports.engagement_distribution(engagement, as_of)
+
+
+def engagement_trend(spark: SparkSession, source_dir: str, first_month="2020-03-01",
+                     as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Mean engagement score on each month's last snapshot day."""
+    days = reports.month_report_days(first_month, as_of)
+    return reports.engagement_trend(_corrected_on(spark, source_dir, days), first_month, as_of)
+
+
+def activity_segment_evolution(spark: SparkSession, source_dir: str, first_month="2020-03-01",
+                               as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Share of accounts per activity segment on each month's last snapshot day."""
+    days = reports.month_report_days(first_month, as_of)
+    return reports.activity_segment_evolution(_corrected_on(spark, source_dir, days),
+                                              first_month, as_of)
+
+
+def _corrected_kpi(spark, source_dir, days) -> DataFrame:
+    snap = _corrected_on(spark, source_dir, days)
+    return kpi.active_users_7d(spark, snap, semantics=CORRECTED, days=days)
+
+
+def kpi_headline(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Headline tile of the active-users dashboard."""
+    as_of = as_date(as_of)
+    first = min(as_date(DEFAULT_START), as_of)
+    days = [d for d in (as_of - timedelta(days=7), as_of - timedelta(days=1), as_of)
+            if d >= first]
+    kpi_rows = _corrected_kpi(spark, source_dir, days)
+    report = views.active_users_report(kpi_rows, as_of, CORRECTED)
+    return reports.kpi_headline(report, kpi_rows, as_of)
+
+
+def active_rate_vs_target(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
+                          days: int = 90, target: float = 0.6) -> DataFrame:
+    """Trailing daily active rate against a target."""
+    listed = reports.trailing_days(as_of, days)
+    return reports.active_rate_vs_target(_corrected_kpi(spark, source_dir, listed), target)
+
+
+def weekly_active_summary(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
+                          weeks: int = 5) -> DataFrame:
+    """Sunday KPI snapshots with the relative change from the Sunday before."""
+    sundays = reports.week_ending_days(as_of, weeks + 1)
+    return reports.weekly_active_summary(_corrected_kpi(spark, source_dir, sundays), as_of, weeks)
+
+
+def active_inactive_split(spark: SparkSession, source_dir: str,
+                          as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Active and inactive users with an open account."""
+    return reports.active_inactive_split(_corrected_kpi(spark, source_dir, [as_of]), as_of)
+
+
+def weekday_pattern(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
+                    days: int = 90) -> DataFrame:
+    """Mean active rate per weekday over a trailing period."""
+    listed = reports.trailing_days(as_of, days)
+    return reports.weekday_pattern(_corrected_kpi(spark, source_dir, listed))
+
+
+def volume_headline(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Daily, 7-day and per-account transaction volume with their changes."""
+    return reports.volume_headline(read_sources(spark, source_dir).transactions, as_of)
+
+
+def monthly_volume_by_type(spark: SparkSession, source_dir: str, start="2020-03-01",
+                           end="2020-08-31") -> DataFrame:
+    """Monthly transaction volume per account type label."""
+    clean = load_clean(spark, source_dir)
+    return reports.monthly_volume_by_type(clean.transactions, clean.accounts, start, end)
+
+
+def lifecycle_phase_breakdown(spark: SparkSession, source_dir: str, start=DEFAULT_START,
+                              end=DEFAULT_END) -> DataFrame:
+    """Fact rows, share and mean 7-day volume per lifecycle phase."""
+    return reports.lifecycle_phase_breakdown(fact_frame(spark, source_dir, start, end, CORRECTED))
+
+
+def top_segments(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
+                 k: int = 3) -> DataFrame:
+    """Top segments by 7-day volume from each account's latest fact row of the week."""
+    as_of = as_date(as_of)
+    week = fact_frame(spark, source_dir, as_of - timedelta(days=6), as_of, CORRECTED)
+    return reports.top_segments(week, k)
+
+
+def cohort_retention(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
+                     offsets=(0, 1, 2, 3, 6, 12)) -> DataFrame:
+    """Monthly opening cohorts and their transacting share by month offset."""
+    clean = load_clean(spark, source_dir)
+    return reports.cohort_retention(clean.transactions, clean.accounts, as_of, offsets)

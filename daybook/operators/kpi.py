@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.functions.dates import as_date, date_spine
 from daybook.functions.numeric import guarded_ratio
-from daybook.operators.snapshot import AS_WRITTEN, DEFAULT_END, DEFAULT_START, check_semantics
+from daybook.operators.snapshot import (AS_WRITTEN, DEFAULT_END, DEFAULT_START, check_semantics,
+                                        report_days)
 
 KPI_COLUMNS = [
     "metric_date", "total_users_with_open_accounts", "active_users_7d", "active_rate_7d",
@@ -42,16 +42,17 @@ def user_daily_activity(snapshot: DataFrame) -> DataFrame:
 
 
 def active_users_7d(spark: SparkSession, snapshot: DataFrame, start=DEFAULT_START,
-                    end=DEFAULT_END, semantics: str = AS_WRITTEN) -> DataFrame:
-    """One KPI row per day of ``[start, end]``; days without open accounts give zeros.
+                    end=DEFAULT_END, semantics: str = AS_WRITTEN, days=None) -> DataFrame:
+    """One KPI row per day of ``[start, end]`` (or of ``days``); empty days give zeros.
 
     As written, a user's 7-day volume is counted once per open account the
     user holds; corrected, once.
     """
     check_semantics(semantics)
-    start, end = as_date(start), as_date(end)
+    listed = report_days(start, end, days)
+    start, end = listed[0], listed[-1]
     open_rows = snapshot.where((F.col("current_status") == "OPEN")
-                               & F.col("metric_date").between(F.lit(start), F.lit(end)))
+                               & F.col("metric_date").isin(listed))
     per_user = open_rows.groupBy("metric_date", "user_id_hashed").agg(
         F.count(F.lit(1)).alias("open_accounts"),
         F.count_if(F.col("transactions_last_7d") > 0).alias("active_accounts"),
@@ -67,8 +68,8 @@ def active_users_7d(spark: SparkSession, snapshot: DataFrame, start=DEFAULT_STAR
         F.sum("active_accounts").alias("active_accounts"),
         F.sum(volume).alias("volume"),
     )
-    days = date_spine(spark, start, end)
-    joined = days.join(F.broadcast(per_day), "metric_date", "left")
+    spine = spark.createDataFrame([(d,) for d in listed], "metric_date date")
+    joined = spine.join(F.broadcast(per_day), "metric_date", "left")
 
     def zero(name: str):
         return F.coalesce(F.col(name), F.lit(0)).cast("long")

@@ -224,3 +224,18 @@ def fact_sql(semantics: str, start: str = "2020-08-01", end: str = "2020-08-12")
     return ("WITH " + SNAPSHOT_CTES.format(start=start, end=end)
             + _MODE_CTE.format(m=semantics) + fact_body(semantics, start, end)
             + "\nSELECT * FROM f")
+
+
+def reference_queries() -> dict[str, str]:
+    """Reference SQL per query name, for the queries whose result SQL can state."""
+    out = {
+        "account_snapshot_backfill": snapshot_sql("as_written"),
+        "account_snapshot_backfill_corrected": snapshot_sql("corrected"),
+        "account_metrics_daily_load": metrics_sql("as_written"),
+        "account_metrics_daily_load_corrected": metrics_sql("corrected"),
+        "active_users_7d_load": kpi_sql("as_written"),
+        "active_users_7d_load_corrected": kpi_sql("corrected"),
+        "transaction_fact_load": fact_sql("as_written"),
+        "transaction_fact_load_corrected": fact_sql("corrected"),
+    }
+    return out

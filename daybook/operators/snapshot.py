@@ -28,6 +28,8 @@ true event counts, and an extra ``last_closed_ts`` column.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -92,16 +94,39 @@ def event_day_partials(events: DataFrame, end=None) -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.min("ts").alias("min_ts"), F.max("ts").alias("max_ts"))
 
 
-def account_day_grid(accounts: DataFrame, start, end) -> DataFrame:
-    """Each accepted account on every day of ``[start, end]`` from its creation day."""
+def report_days(start=None, end=None, days=None) -> list:
+    """Sorted distinct report days: ``days`` if given, else every day of ``[start, end]``."""
+    if days is not None:
+        out = sorted({as_date(d) for d in days})
+        if not out:
+            raise ValueError("no report days given")
+        return out
     start, end = as_date(start), as_date(end)
     if start > end:
         raise ValueError(f"start {start} is after end {end}")
-    return (accounts.where(F.col("created_date") <= F.lit(end))
-            .select(ACCOUNT, "user_id_hashed", "account_type", "created_ts", "created_date",
-                    "copies",
-                    F.explode(F.sequence(F.greatest(F.col("created_date"), F.lit(start)),
-                                         F.lit(end))).alias("day")))
+    return [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
+
+
+def account_day_grid(accounts: DataFrame, start, end, days=None) -> DataFrame:
+    """Each accepted account on every report day from its creation day.
+
+    Report days are ``[start, end]``, or the explicit list ``days``.
+    """
+    attributes = [ACCOUNT, "user_id_hashed", "account_type", "created_ts", "created_date",
+                  "copies"]
+    if days is None:
+        start, end = as_date(start), as_date(end)
+        if start > end:
+            raise ValueError(f"start {start} is after end {end}")
+        return (accounts.where(F.col("created_date") <= F.lit(end))
+                .select(*attributes,
+                        F.explode(F.sequence(F.greatest(F.col("created_date"), F.lit(start)),
+                                             F.lit(end))).alias("day")))
+    listed = F.array(*[F.lit(d) for d in report_days(days=days)])
+    return (accounts.where(F.col("created_date") <= F.lit(max(report_days(days=days))))
+            .select(*attributes,
+                    F.explode(F.filter(listed, lambda d: d >= F.col("created_date")))
+                    .alias("day")))
 
 
 _MEASURES = {
@@ -127,15 +152,23 @@ def account_snapshots(clean: CleanSources, start=DEFAULT_START, end=DEFAULT_END,
                       semantics: str = AS_WRITTEN,
                       transaction_partials: DataFrame | None = None,
                       closure_partials: DataFrame | None = None,
-                      reopening_partials: DataFrame | None = None) -> DataFrame:
+                      reopening_partials: DataFrame | None = None,
+                      days=None) -> DataFrame:
     """Daily account snapshot for ``[start, end]`` in the chosen semantics.
 
+    ``days`` replaces the range by an explicit list of report days (month
+    ends, Sundays): only those days get grid rows, while every earlier event
+    still feeds the running and rolling values.
+
     The three ``*_partials`` arguments let incremental jobs pass day partials
     they maintain themselves (same columns as :func:`transaction_day_partials`
     and :func:`event_day_partials`); by default they are computed from
     ``clean``.
     """
     check_semantics(semantics)
+    if days is not None:
+        listed = report_days(days=days)
+        start, end = listed[0], listed[-1]
     start, end = as_date(start), as_date(end)
     # As written, counts depend on all of an account's events, future ones too.
     event_end = end if semantics == CORRECTED else None
@@ -150,7 +183,7 @@ def account_snapshots(clean: CleanSources, start=DEFAULT_START, end=DEFAULT_END,
         closures = closures.where(F.col("day") <= F.lit(end))
         reopenings = reopenings.where(F.col("day") <= F.lit(end))
 
-    grid = account_day_grid(clean.accounts, start, end)
+    grid = account_day_grid(clean.accounts, start, end, days)
     stacked = (
         _aligned(grid, True, {name: F.col(name) for name in _ATTRIBUTES})
         .unionByName(_aligned(tx, False, {

@@ -125,7 +125,11 @@ def _created_row_counts(created: DataFrame) -> DataFrame:
     )
     read = created.agg(F.count(F.lit(1)).alias("rows_read"),
                        F.count_if(~key_ok).alias("null_key_rows"))
-    return read.crossJoin(keyed_totals).select(
+    # Two one-row aggregates, combined by a union and a final sum.
+    both = read.unionByName(keyed_totals, allowMissingColumns=True).agg(
+        *[F.sum(c).alias(c) for c in ["rows_read", "null_key_rows", "keyed_rows",
+                                      "distinct_keyed_rows", "conflicting_rows"]])
+    return both.select(
         F.lit("account_created").alias("source_table"),
         F.col("rows_read").cast("long").alias("rows_read"),
         (F.col("null_key_rows") + F.col("conflicting_rows")).cast("long").alias("rows_rejected"),
