@@ -11,12 +11,18 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from daybook.functions.dates import as_date
-from daybook.operators import fact, kpi, metrics, reports, snapshot, views
-from daybook.operators.snapshot import AS_WRITTEN, CORRECTED, DEFAULT_END, DEFAULT_START
+from daybook.operators import (approx, fact, kpi, lifecycle, metrics, reports, snapshot,
+                               views)
+from daybook.operators.snapshot import (AS_WRITTEN, CORRECTED, DEFAULT_END, DEFAULT_START,
+                                        check_semantics, report_days)
+from daybook.plans import store, warehouse
+from daybook.session import storage_root
+from daybook.sources import ingest, quality
 from daybook.sources.ingest import CleanSources, clean_sources
-from daybook.sources.raw import read_sources
+from daybook.sources.raw import read_sources, table_path
 
 DEFAULT_AS_OF = "2020-08-12"
 
@@ -324,3 +330,113 @@ def cohort_retention(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
     """Monthly opening cohorts and their transacting share by month offset."""
     clean = load_clean(spark, source_dir)
     return reports.cohort_retention(clean.transactions, clean.accounts, as_of, offsets)
+
+
+# --- ingest, quality and lifecycle -------------------------------------------------------
+
+def _store_root(spark: SparkSession, store_dir: str | None, name: str) -> str:
+    return store_dir if store_dir else storage_root(spark, "daybook", name)
+
+
+def ingest_sources(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Write clean typed copies of the four feeds and a quarantine; report the row counts."""
+    raw = read_sources(spark, source_dir)
+    root = _store_root(spark, store_dir, "ingest")
+    for name, df in ingest.clean_copies(raw).items():
+        df.write.mode("overwrite").parquet(table_path(store.subfolder(root, "clean"), name))
+    ingest.quarantine(raw).write.mode("overwrite").parquet(store.subfolder(root, "quarantine"))
+    return ingest.ingest_report(raw)
+
+
+def source_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows breaking each data-quality rule per source table."""
+    return quality.source_quality_report(read_sources(spark, source_dir))
+
+
+def account_status_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Periods of constant open or closed status per account."""
+    return lifecycle.account_status_history(load_clean(spark, source_dir))
+
+
+def user_daily_activity(spark: SparkSession, source_dir: str, start=DEFAULT_START,
+                        end=DEFAULT_END) -> DataFrame:
+    """Daily per-user accounts, open accounts and 7- and 30-day open activity."""
+    snap = snapshot_frame(spark, source_dir, start, end, CORRECTED)
+    return kpi.user_daily_activity(snap).select(
+        "metric_date", "user_id_hashed", "accounts", "open_accounts", "active_open_accounts",
+        "open_transactions_7d", "open_transactions_30d", "is_active_7d")
+
+
+def status_semantics_diff(spark: SparkSession, source_dir: str, start=DEFAULT_START,
+                          end=DEFAULT_END) -> DataFrame:
+    """Account-days whose status or lifecycle counts differ between the two semantics."""
+    pair = snapshot.semantics_pair(load_clean(spark, source_dir), start, end)
+    differs = ((F.col("status_as_written") != F.col("status_corrected"))
+               | (F.col("closures_as_written") != F.col("closures_corrected"))
+               | (F.col("reopenings_as_written") != F.col("reopenings_corrected")))
+    return pair.where(differs)
+
+
+def approx_active_users_7d(spark: SparkSession, source_dir: str, start=DEFAULT_START,
+                           end=DEFAULT_END) -> DataFrame:
+    """Approximate distinct users active in the trailing 7 days, per day."""
+    clean = load_clean(spark, source_dir)
+    return approx.approx_active_users_7d(spark, clean.transactions, clean.accounts, start, end)
+
+
+def approx_activity_quantiles(spark: SparkSession, source_dir: str,
+                              as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Approximate quantiles of open accounts' 30-day counts per account type."""
+    return approx.approx_activity_quantiles(_corrected_on(spark, source_dir, [as_of]), as_of)
+
+
+# --- warehouse loads -----------------------------------------------------------------------
+
+def _warehouse(spark, store_dir, mode, name="warehouse") -> warehouse.Warehouse:
+    return warehouse.Warehouse(_store_root(spark, store_dir, name), check_semantics(mode))
+
+
+def warehouse_backfill(spark: SparkSession, source_dir: str, start=DEFAULT_START,
+                       end=DEFAULT_END, mode: str = AS_WRITTEN,
+                       store_dir: str | None = None) -> DataFrame:
+    """Load the four warehouse tables for a range and report the stored partitions."""
+    return warehouse.backfill(spark, load_clean(spark, source_dir),
+                              _warehouse(spark, store_dir, mode), start, end)
+
+
+def daily_refresh(spark: SparkSession, source_dir: str, day=DEFAULT_AS_OF,
+                  mode: str = AS_WRITTEN, store_dir: str | None = None) -> DataFrame:
+    """Refresh the four warehouse tables for one run date."""
+    return warehouse.refresh_day(spark, load_clean(spark, source_dir),
+                                 _warehouse(spark, store_dir, mode), day)
+
+
+def warehouse_validation(spark: SparkSession, source_dir: str, start=DEFAULT_START,
+                         end=DEFAULT_END, store_dir: str | None = None) -> DataFrame:
+    """Backfill the range, read the tables back and check them; fail on any violation."""
+    house = _warehouse(spark, store_dir, AS_WRITTEN)
+    warehouse.load_dates(spark, load_clean(spark, source_dir), house, report_days(start, end))
+    report = warehouse.validate(spark, house, start, end)
+    rows = warehouse.assert_valid(report).collect()
+    return spark.createDataFrame(rows, "table_name string, check string, violations long")
+
+
+def fact_source_reconciliation(spark: SparkSession, source_dir: str, start=DEFAULT_START,
+                               end=DEFAULT_END) -> DataFrame:
+    """Positive source rows against the transaction fact per day, drops by reason."""
+    raw = read_sources(spark, source_dir)
+    clean = clean_sources(raw)
+    snap = snapshot.account_snapshots(clean, start, end, AS_WRITTEN)
+    fact_rows = fact.transaction_fact(clean.transactions, snap, start, end, AS_WRITTEN)
+    return warehouse.reconcile_fact(spark, clean, raw.transactions, fact_rows, start, end)
+
+
+def account_current_state_upsert(spark: SparkSession, source_dir: str, day=DEFAULT_AS_OF,
+                                 start=DEFAULT_START, store_dir: str | None = None) -> DataFrame:
+    """Merge each day's corrected snapshot into a one-row-per-account state table."""
+    root = _store_root(spark, store_dir, "current_state")
+    days = report_days(start, day)
+    snap = snapshot_frame(spark, source_dir, days[0], days[-1], CORRECTED).checkpoint(eager=True)
+    path = store.subfolder(root, "account_current_state")
+    warehouse.merge_current_state(spark, snap, path, days)
+    return warehouse.read_current_state(spark, path)

@@ -166,6 +166,14 @@ def account_snapshots(clean: CleanSources, start=DEFAULT_START, end=DEFAULT_END,
     ``clean``.
     """
     check_semantics(semantics)
+    windowed = _windowed(clean, start, end, transaction_partials, closure_partials,
+                         reopening_partials, semantics, days)
+    return _project(windowed, semantics)
+
+
+def _windowed(clean: CleanSources, start, end, transaction_partials, closure_partials,
+              reopening_partials, semantics: str, days) -> DataFrame:
+    """Grid rows carrying the running, rolling and whole-history window values."""
     if days is not None:
         listed = report_days(days=days)
         start, end = listed[0], listed[-1]
@@ -220,7 +228,11 @@ def account_snapshots(clean: CleanSources, start=DEFAULT_START, end=DEFAULT_END,
         F.sum("c_n").over(whole).alias("c_all"),
         F.sum("r_n").over(whole).alias("r_all"),
     ).where(F.col("is_grid"))
+    return windowed
+
 
+def _status_and_counts(semantics: str):
+    """Status, closures and reopenings columns of one semantics over windowed rows."""
     c = F.coalesce(F.col("c_upto"), F.lit(0)).cast("long")
     r = F.coalesce(F.col("r_upto"), F.lit(0)).cast("long")
     if semantics == AS_WRITTEN:
@@ -233,7 +245,24 @@ def account_snapshots(clean: CleanSources, start=DEFAULT_START, end=DEFAULT_END,
         reopened_after = F.col("last_reopened_ts") > F.col("last_closed_ts")
         closures_out, reopenings_out = c, r
     status = F.when((c == 0) | F.coalesce(reopened_after, F.lit(False)), "OPEN").otherwise("CLOSED")
+    return status, closures_out.cast("long"), reopenings_out.cast("long")
+
+
+def semantics_pair(clean: CleanSources, start=DEFAULT_START, end=DEFAULT_END,
+                   days=None) -> DataFrame:
+    """Status and lifecycle counts of both semantics per account-day, from one window pass."""
+    windowed = _windowed(clean, start, end, None, None, None, AS_WRITTEN, days)
+    status_w, closures_w, reopenings_w = _status_and_counts(AS_WRITTEN)
+    status_c, closures_c, reopenings_c = _status_and_counts(CORRECTED)
+    return windowed.select(
+        F.col("day").alias("metric_date"), ACCOUNT,
+        status_w.alias("status_as_written"), status_c.alias("status_corrected"),
+        closures_w.alias("closures_as_written"), closures_c.alias("closures_corrected"),
+        reopenings_w.alias("reopenings_as_written"), reopenings_c.alias("reopenings_corrected"))
+
 
+def _project(windowed: DataFrame, semantics: str) -> DataFrame:
+    status, closures_out, reopenings_out = _status_and_counts(semantics)
     out = windowed.select(
         F.col("day").alias("metric_date"),
         F.col(ACCOUNT),
@@ -243,8 +272,8 @@ def account_snapshots(clean: CleanSources, start=DEFAULT_START, end=DEFAULT_END,
         F.col("first_closed_ts"),
         F.col("last_reopened_ts"),
         status.alias("current_status"),
-        closures_out.cast("long").alias("total_closures"),
-        reopenings_out.cast("long").alias("total_reopenings"),
+        closures_out.alias("total_closures"),
+        reopenings_out.alias("total_reopenings"),
         days_between(F.col("day"), F.col("created_date")).alias("days_active"),
         F.coalesce(F.col("sum_total"), F.lit(0)).cast("long").alias("total_transactions"),
         F.col("tx_days").cast("long").alias("total_transaction_days"),
