@@ -8,6 +8,7 @@ checkpoint folder (``spark.checkpoint.dir``) unless given ``store_dir``.
 
 from __future__ import annotations
 
+import hashlib
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,7 @@ from daybook.session import storage_root
 from daybook.sources import ingest, quality
 from daybook.sources.ingest import CleanSources, clean_sources
 from daybook.sources.raw import read_sources, table_path
+from daybook.streaming import feeds
 
 DEFAULT_AS_OF = "2020-08-12"
 
@@ -334,14 +336,23 @@ def cohort_retention(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
 
 # --- ingest, quality and lifecycle -------------------------------------------------------
 
-def _store_root(spark: SparkSession, store_dir: str | None, name: str) -> str:
-    return store_dir if store_dir else storage_root(spark, "daybook", name)
+def _store_root(spark: SparkSession, store_dir: str | None, name: str,
+                source_dir: str) -> str:
+    """``store_dir``, or a folder below the shared checkpoint folder for this job and source.
+
+    The source folder is part of the default location, so stored tables and
+    stream checkpoints of different inputs never mix.
+    """
+    if store_dir:
+        return store_dir
+    source_key = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
+    return storage_root(spark, "daybook", name, source_key)
 
 
 def ingest_sources(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
     """Write clean typed copies of the four feeds and a quarantine; report the row counts."""
     raw = read_sources(spark, source_dir)
-    root = _store_root(spark, store_dir, "ingest")
+    root = _store_root(spark, store_dir, "ingest", source_dir)
     for name, df in ingest.clean_copies(raw).items():
         df.write.mode("overwrite").parquet(table_path(store.subfolder(root, "clean"), name))
     ingest.quarantine(raw).write.mode("overwrite").parquet(store.subfolder(root, "quarantine"))
@@ -392,8 +403,9 @@ def approx_activity_quantiles(spark: SparkSession, source_dir: str,
 
 # --- warehouse loads -----------------------------------------------------------------------
 
-def _warehouse(spark, store_dir, mode, name="warehouse") -> warehouse.Warehouse:
-    return warehouse.Warehouse(_store_root(spark, store_dir, name), check_semantics(mode))
+def _warehouse(spark, store_dir, mode, source_dir) -> warehouse.Warehouse:
+    return warehouse.Warehouse(_store_root(spark, store_dir, "warehouse", source_dir),
+                               check_semantics(mode))
 
 
 def warehouse_backfill(spark: SparkSession, source_dir: str, start=DEFAULT_START,
@@ -401,20 +413,20 @@ def warehouse_backfill(spark: SparkSession, source_dir: str, start=DEFAULT_START
                        store_dir: str | None = None) -> DataFrame:
     """Load the four warehouse tables for a range and report the stored partitions."""
     return warehouse.backfill(spark, load_clean(spark, source_dir),
-                              _warehouse(spark, store_dir, mode), start, end)
+                              _warehouse(spark, store_dir, mode, source_dir), start, end)
 
 
 def daily_refresh(spark: SparkSession, source_dir: str, day=DEFAULT_AS_OF,
                   mode: str = AS_WRITTEN, store_dir: str | None = None) -> DataFrame:
     """Refresh the four warehouse tables for one run date."""
     return warehouse.refresh_day(spark, load_clean(spark, source_dir),
-                                 _warehouse(spark, store_dir, mode), day)
+                                 _warehouse(spark, store_dir, mode, source_dir), day)
 
 
 def warehouse_validation(spark: SparkSession, source_dir: str, start=DEFAULT_START,
                          end=DEFAULT_END, store_dir: str | None = None) -> DataFrame:
     """Backfill the range, read the tables back and check them; fail on any violation."""
-    house = _warehouse(spark, store_dir, AS_WRITTEN)
+    house = _warehouse(spark, store_dir, AS_WRITTEN, source_dir)
     warehouse.load_dates(spark, load_clean(spark, source_dir), house, report_days(start, end))
     report = warehouse.validate(spark, house, start, end)
     rows = warehouse.assert_valid(report).collect()
@@ -434,9 +446,37 @@ def fact_source_reconciliation(spark: SparkSession, source_dir: str, start=DEFAU
 def account_current_state_upsert(spark: SparkSession, source_dir: str, day=DEFAULT_AS_OF,
                                  start=DEFAULT_START, store_dir: str | None = None) -> DataFrame:
     """Merge each day's corrected snapshot into a one-row-per-account state table."""
-    root = _store_root(spark, store_dir, "current_state")
+    root = _store_root(spark, store_dir, "current_state", source_dir)
     days = report_days(start, day)
     snap = snapshot_frame(spark, source_dir, days[0], days[-1], CORRECTED).checkpoint(eager=True)
     path = store.subfolder(root, "account_current_state")
     warehouse.merge_current_state(spark, snap, path, days)
     return warehouse.read_current_state(spark, path)
+
+
+# --- streaming -------------------------------------------------------------------------
+
+def streaming_daily_partials(spark: SparkSession, source_dir: str,
+                             store_dir: str | None = None) -> DataFrame:
+    """Per account-day partial aggregates, folded from the transaction feed as a stream."""
+    return feeds.daily_partials(spark, source_dir, _store_root(spark, store_dir, "stream_partials", source_dir))
+
+
+def streaming_daily_volume(spark: SparkSession, source_dir: str,
+                           store_dir: str | None = None) -> DataFrame:
+    """Running daily volume and transacting accounts from the transaction stream."""
+    return feeds.daily_volume(spark, source_dir, _store_root(spark, store_dir, "stream_volume", source_dir))
+
+
+def streaming_account_status(spark: SparkSession, source_dir: str,
+                             store_dir: str | None = None) -> DataFrame:
+    """Current account status from the closure and reopening streams."""
+    return feeds.account_status(spark, source_dir, _store_root(spark, store_dir, "stream_status", source_dir))
+
+
+def streaming_active_users_7d(spark: SparkSession, source_dir: str, start=DEFAULT_START,
+                              end=DEFAULT_END, store_dir: str | None = None) -> DataFrame:
+    """Corrected daily 7-day active users KPI kept current from the three event streams."""
+    clean = load_clean(spark, source_dir)
+    return feeds.active_users_7d(spark, source_dir, clean,
+                                 _store_root(spark, store_dir, "stream_kpi", source_dir), start, end)

@@ -115,15 +115,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def merge_by_key(spark: SparkSession, updates: DataFrame, path: str, keys: list[str],
-                 buckets: int = 64) -> None:
+                 buckets: int = 64, bucket_by: list[str] | None = None) -> None:
     """Insert or replace rows by key in a keyed table stored in hash buckets.
 
     Only the buckets the updates touch are rewritten.  The merge result is
     checkpointed to the session's shared checkpoint folder first, which cuts
     its lineage from the stored table, so the table can then be overwritten.
-    Merging the same updates twice leaves the same table.
+    Merging the same updates twice leaves the same table.  ``bucket_by``
+    (default: the keys) chooses the columns that place a row in a bucket, so
+    that, for example, all rows of one day share a bucket.
     """
-    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+    placed_by = bucket_by or keys
+    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in placed_by]), F.lit(buckets)).cast("int")
     incoming = updates.withColumn("bucket", bucket)
     if path_exists(spark, path):
         stored = spark.read.schema(incoming.schema).parquet(path)
