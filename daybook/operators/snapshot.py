@@ -131,21 +131,68 @@ def account_day_grid(accounts: DataFrame, start, end, days=None) -> DataFrame:
 
 _MEASURES = {
     "tx_total": "long", "tx_rows": "long", "tx_positive": "long", "tx_max": "long",
-    "tx_day": "date", "c_n": "long", "c_min": "timestamp", "c_max": "timestamp",
+    "tx_days": "long", "tx_first": "date", "tx_last": "date",
+    "c_n": "long", "c_min": "timestamp", "c_max": "timestamp",
     "r_n": "long", "r_max": "timestamp",
 }
 _ATTRIBUTES = {
     "user_id_hashed": "string", "account_type": "string", "created_ts": "timestamp",
     "created_date": "date", "copies": "long",
 }
+# How each measure of two rows of the same account and bucket combines.
+_FOLD = {
+    "tx_total": F.sum, "tx_rows": F.sum, "tx_positive": F.sum, "tx_max": F.max,
+    "tx_days": F.sum, "tx_first": F.min, "tx_last": F.max,
+    "c_n": F.sum, "c_min": F.min, "c_max": F.max,
+    "r_n": F.sum, "r_max": F.max,
+}
+
 
+def _aligned(df: DataFrame, is_grid: bool | None, present: dict[str, str],
+             names: dict[str, str]) -> DataFrame:
+    """``df`` with the columns ``names`` (name -> type): SQL from ``present``, else NULL.
 
-def _aligned(df: DataFrame, is_grid: bool, present: dict[str, Column]) -> DataFrame:
-    cols = [F.col(ACCOUNT), F.col("day"), F.lit(is_grid).alias("is_grid")]
-    for name, dtype in {**_ATTRIBUTES, **_MEASURES}.items():
-        value = present.get(name)
-        cols.append((value if value is not None else F.lit(None)).cast(dtype).alias(name))
-    return df.select(*cols)
+    One ``selectExpr`` builds all columns in a single call, which keeps plan
+    construction cheap for these wide unions.
+    """
+    exprs = [ACCOUNT, "day"]
+    if is_grid is not None:
+        exprs.append(f"{str(is_grid).lower()} AS is_grid")
+    exprs += [f"CAST({present.get(name, 'NULL')} AS {dtype}) AS {name}"
+              for name, dtype in names.items()]
+    return df.selectExpr(*exprs)
+
+
+def folded_partials(tx: DataFrame, closures: DataFrame, reopenings: DataFrame,
+                    first_day, last_day) -> DataFrame:
+    """Day partials of all three feeds merged per account and bucket day.
+
+    Days inside ``[first_day - 29, last_day]`` keep their own bucket, because a
+    rolling window of some report day can reach them.  Older days fold into
+    one bucket per account (``first_day - 30``) and later ones into
+    ``last_day + 1``: running and whole-history values need only their sums,
+    minima and maxima.  The window that follows then sorts at most one row per
+    account and recent day, however long the account's history is.
+    """
+    first_day, last_day = as_date(first_day), as_date(last_day)
+    oldest_kept = first_day - dt.timedelta(days=29)
+    before = first_day - dt.timedelta(days=30)
+    after = last_day + dt.timedelta(days=1)
+    day = F.col("day")
+    merged = (
+        _aligned(tx, None, {
+            "tx_total": "tx_total", "tx_rows": "tx_rows", "tx_positive": "tx_positive",
+            "tx_max": "tx_max", "tx_days": "1", "tx_first": "day", "tx_last": "day"},
+            _MEASURES)
+        .unionByName(_aligned(closures, None, {
+            "c_n": "n", "c_min": "min_ts", "c_max": "max_ts"}, _MEASURES))
+        .unionByName(_aligned(reopenings, None, {"r_n": "n", "r_max": "max_ts"}, _MEASURES))
+    )
+    bucket = (F.when(day < F.lit(oldest_kept), F.lit(before))
+              .when(day > F.lit(last_day), F.lit(after))
+              .otherwise(day))
+    return merged.groupBy(ACCOUNT, bucket.alias("day")).agg(
+        *[fold(name).alias(name) for name, fold in _FOLD.items()])
 
 
 def account_snapshots(clean: CleanSources, start=DEFAULT_START, end=DEFAULT_END,
@@ -193,15 +240,11 @@ def _windowed(clean: CleanSources, start, end, transaction_partials, closure_par
 
     grid = account_day_grid(clean.accounts, start, end, days)
     stacked = (
-        _aligned(grid, True, {name: F.col(name) for name in _ATTRIBUTES})
-        .unionByName(_aligned(tx, False, {
-            "tx_total": F.col("tx_total"), "tx_rows": F.col("tx_rows"),
-            "tx_positive": F.col("tx_positive"), "tx_max": F.col("tx_max"),
-            "tx_day": F.col("day")}))
-        .unionByName(_aligned(closures, False, {
-            "c_n": F.col("n"), "c_min": F.col("min_ts"), "c_max": F.col("max_ts")}))
-        .unionByName(_aligned(reopenings, False, {
-            "r_n": F.col("n"), "r_max": F.col("max_ts")}))
+        _aligned(grid, True, {name: name for name in _ATTRIBUTES},
+                 {**_ATTRIBUTES, **_MEASURES})
+        .unionByName(_aligned(folded_partials(tx, closures, reopenings, start, end), False,
+                              {name: name for name in _MEASURES},
+                              {**_ATTRIBUTES, **_MEASURES}))
     )
 
     by_day = Window.partitionBy(ACCOUNT).orderBy(day_number(F.col("day")))
@@ -214,9 +257,9 @@ def _windowed(clean: CleanSources, start, end, transaction_partials, closure_par
         ACCOUNT, "day", "is_grid", *_ATTRIBUTES.keys(),
         F.sum("tx_total").over(upto).alias("sum_total"),
         F.sum("tx_rows").over(upto).alias("sum_rows"),
-        F.count("tx_day").over(upto).alias("tx_days"),
-        F.min("tx_day").over(upto).alias("first_tx"),
-        F.max("tx_day").over(upto).alias("last_tx"),
+        F.sum("tx_days").over(upto).alias("tx_days"),
+        F.min("tx_first").over(upto).alias("first_tx"),
+        F.max("tx_last").over(upto).alias("last_tx"),
         F.max("tx_max").over(upto).alias("max_tx"),
         F.sum("tx_positive").over(last7).alias("sum7"),
         F.sum("tx_positive").over(last30).alias("sum30"),
@@ -276,7 +319,7 @@ def _project(windowed: DataFrame, semantics: str) -> DataFrame:
         reopenings_out.alias("total_reopenings"),
         days_between(F.col("day"), F.col("created_date")).alias("days_active"),
         F.coalesce(F.col("sum_total"), F.lit(0)).cast("long").alias("total_transactions"),
-        F.col("tx_days").cast("long").alias("total_transaction_days"),
+        F.coalesce(F.col("tx_days"), F.lit(0)).cast("long").alias("total_transaction_days"),
         F.col("first_tx").alias("first_transaction_date"),
         F.col("last_tx").alias("last_transaction_date"),
         round_ratio(F.col("sum_total"), F.col("sum_rows"), 2).alias("avg_daily_transactions"),
