@@ -13,8 +13,11 @@ import posixpath
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC calendar days, adaptive execution with
-# skew handling, and partition coalescing after shuffles.
+# skew handling, and partition coalescing after shuffles.  A small file-open
+# cost lets a feed of a few large files still split across all cores; large
+# inputs are split by ``spark.sql.files.maxPartitionBytes`` as usual.
 RECOMMENDED_CONF = {
+    "spark.sql.files.openCostInBytes": str(1 << 20),
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
