@@ -12,6 +12,8 @@ one row per source row only after the join, inside the same task.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,22 +34,29 @@ def positive_transactions(transactions: DataFrame) -> DataFrame:
                               & (F.col("transactions_num") > 0))
 
 
-def positive_day_history(transactions: DataFrame, end) -> DataFrame:
-    """Per account and positive day up to ``end``: first positive day and previous one.
+def positive_day_history(transactions: DataFrame, start, end) -> DataFrame:
+    """Per account and positive day of ``[start, end]``: first positive day and previous one.
 
     ``first_positive_date`` is the account's earliest positive day over its
-    history; ``previous_positive_date`` the latest positive day strictly
-    before this one (NULL for the first).
+    whole history; ``previous_positive_date`` the latest positive day strictly
+    before this one (NULL for the first).  Positive days before ``start`` fold
+    into one row per account that keeps only their earliest and latest day, so
+    the window sorts one row per account plus its days in the range, however
+    long the history is.
     """
+    start, end = as_date(start), as_date(end)
+    date = F.col("date")
+    bucket = F.when(date < F.lit(start), F.lit(start - dt.timedelta(days=1))).otherwise(date)
     days = (positive_transactions(transactions)
-            .where(F.col("date") <= F.lit(as_date(end)))
-            .groupBy(ACCOUNT, "date").agg(F.count(F.lit(1)).alias("_rows")))
-    ordered = Window.partitionBy(ACCOUNT).orderBy("date")
+            .where(date <= F.lit(end))
+            .groupBy(ACCOUNT, bucket.alias("bucket"))
+            .agg(F.min("date").alias("first_day"), F.max("date").alias("last_day")))
+    ordered = Window.partitionBy(ACCOUNT).orderBy("bucket")
     return days.select(
-        ACCOUNT, "date",
-        F.min("date").over(Window.partitionBy(ACCOUNT)).alias("first_positive_date"),
-        F.lag("date").over(ordered).alias("previous_positive_date"),
-    )
+        ACCOUNT, F.col("bucket").alias("date"),
+        F.min("first_day").over(Window.partitionBy(ACCOUNT)).alias("first_positive_date"),
+        F.lag("last_day").over(ordered).alias("previous_positive_date"),
+    ).where(F.col("date") >= F.lit(start))
 
 
 def transaction_fact(transactions: DataFrame, snapshot: DataFrame, start, end,
@@ -67,7 +76,7 @@ def transaction_fact(transactions: DataFrame, snapshot: DataFrame, start, end,
         ACCOUNT, F.col("metric_date").alias("date"), "user_id_hashed", "account_type",
         "current_status", "transactions_last_7d", "transactions_last_30d", "days_active",
         "days_since_last_transaction")
-    history = positive_day_history(transactions, end)
+    history = positive_day_history(transactions, start, end)
     joined = compact.join(snap, [ACCOUNT, "date"], "inner").join(history, [ACCOUNT, "date"],
                                                                  "left")
     if semantics == AS_WRITTEN:
