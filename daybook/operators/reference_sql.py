@@ -226,6 +226,72 @@ def fact_sql(semantics: str, start: str = "2020-08-01", end: str = "2020-08-12")
             + "\nSELECT * FROM f")
 
 
+# --- reports over the snapshot of one report day (2020-08-12) ------------------------------
+
+STATUS_DISTRIBUTION_SQL = with_snapshot("""
+SELECT current_status, count(*) AS account_count,
+       count(*) * 100.0 / sum(count(*)) OVER () AS percentage
+FROM s GROUP BY current_status""", "as_written", "2020-08-12", "2020-08-12")
+
+TOP_ACTIVE_ACCOUNTS_SQL = with_snapshot("""
+SELECT CAST(row_number() OVER (ORDER BY transactions_last_7d DESC, account_id_hashed) AS INTEGER)
+         AS rank,
+       account_id_hashed, transactions_last_7d, transactions_last_30d, total_transactions
+FROM s WHERE current_status = 'OPEN'
+QUALIFY rank <= 10""", "as_written", "2020-08-12", "2020-08-12")
+
+ACCOUNT_TOTALS_SQL = with_snapshot("""
+, per_day AS (
+  SELECT metric_date, count(*) AS total,
+         count(*) FILTER (WHERE current_status = 'OPEN') AS open,
+         count(*) FILTER (WHERE current_status = 'CLOSED') AS closed
+  FROM s GROUP BY metric_date
+)
+SELECT DATE '2020-08-12' AS metric_date,
+       coalesce(t.total, 0) AS total_accounts, coalesce(t.open, 0) AS open_accounts,
+       coalesce(t.closed, 0) AS closed_accounts,
+       coalesce(t.total, 0) - coalesce(y.total, 0) AS total_change,
+       coalesce(t.open, 0) - coalesce(y.open, 0) AS open_change,
+       coalesce(t.closed, 0) - coalesce(y.closed, 0) AS closed_change
+FROM (SELECT 1) one
+LEFT JOIN per_day t ON t.metric_date = DATE '2020-08-12'
+LEFT JOIN per_day y ON y.metric_date = DATE '2020-08-11'""", "corrected", "2020-08-11", "2020-08-12")
+
+STATUS_BY_TYPE_SQL = with_snapshot("""
+SELECT account_type,
+       count(*) FILTER (WHERE current_status = 'OPEN') AS open_count,
+       count(*) FILTER (WHERE current_status = 'CLOSED') AS closed_count,
+       count(*) FILTER (WHERE current_status = 'OPEN') * 1.0 / count(*) AS open_rate
+FROM s WHERE metric_date = DATE '2020-08-12' GROUP BY account_type""",
+                                   "corrected", "2020-08-12", "2020-08-12")
+
+LIFECYCLE_DISTRIBUTION_SQL = with_snapshot("""
+SELECT CASE WHEN total_closures = 0 THEN 'NEVER_CLOSED'
+            WHEN total_reopenings > 0 THEN 'REOPENED'
+            WHEN current_status = 'CLOSED' THEN 'CLOSED'
+            ELSE 'ACTIVE' END AS lifecycle_category,
+       count(*) AS account_count,
+       count(*) * 100.0 / sum(count(*)) OVER () AS share
+FROM s GROUP BY 1""", "corrected", "2020-08-12", "2020-08-12")
+
+REOPENING_SUCCESS_SQL = with_snapshot("""
+SELECT count(*) AS reopened_accounts,
+       count(*) FILTER (WHERE current_status = 'OPEN') AS still_open,
+       count(*) FILTER (WHERE current_status = 'CLOSED') AS closed_again,
+       CASE WHEN count(*) > 0
+            THEN count(*) FILTER (WHERE current_status = 'OPEN') * 100.0 / count(*) END
+         AS still_open_share,
+       CASE WHEN count(*) > 0
+            THEN count(*) FILTER (WHERE current_status = 'CLOSED') * 100.0 / count(*) END
+         AS closed_again_share
+FROM s WHERE total_closures > 0 AND total_reopenings > 0""",
+                                      "corrected", "2020-08-12", "2020-08-12")
+
+ACTIVE_USER_TREND_SQL = ("SELECT metric_date, total_users_with_open_accounts, active_users_7d, "
+                         "active_rate_7d FROM (" + kpi_sql("as_written") + ") k "
+                         "ORDER BY metric_date")
+
+
 def reference_queries() -> dict[str, str]:
     """Reference SQL per query name, for the queries whose result SQL can state."""
     out = {
@@ -237,5 +303,12 @@ def reference_queries() -> dict[str, str]:
         "active_users_7d_load_corrected": kpi_sql("corrected"),
         "transaction_fact_load": fact_sql("as_written"),
         "transaction_fact_load_corrected": fact_sql("corrected"),
+        "status_distribution": STATUS_DISTRIBUTION_SQL,
+        "top_active_accounts": TOP_ACTIVE_ACCOUNTS_SQL,
+        "account_totals": ACCOUNT_TOTALS_SQL,
+        "status_by_type": STATUS_BY_TYPE_SQL,
+        "lifecycle_distribution": LIFECYCLE_DISTRIBUTION_SQL,
+        "reopening_success": REOPENING_SUCCESS_SQL,
+        "active_user_trend": ACTIVE_USER_TREND_SQL,
     }
     return out

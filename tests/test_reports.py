@@ -1,4 +1,4 @@
-"""Reports and views against brute-force pandas versions over the snapshot they read."""
+"""Reports and views against reference SQL and brute-force pandas versions over the snapshot."""
 
 from __future__ import annotations
 
@@ -7,7 +7,9 @@ import os
 
 import pytest
 
+import frames
 from daybook import jobs
+from daybook.operators import reference_sql
 
 AS_OF = dt.date(2020, 8, 12)
 
@@ -88,3 +90,22 @@ def test_average_account_age_overall(spark, folder, corrected):
     day = _on(corrected, AS_OF)
     assert overall.accounts == len(day)
     assert overall.avg_days_active == pytest.approx(day.days_active.mean())
+
+
+REPORT_SQL = {
+    "status_distribution": reference_sql.STATUS_DISTRIBUTION_SQL,
+    "top_active_accounts": reference_sql.TOP_ACTIVE_ACCOUNTS_SQL,
+    "account_totals": reference_sql.ACCOUNT_TOTALS_SQL,
+    "status_by_type": reference_sql.STATUS_BY_TYPE_SQL,
+    "lifecycle_distribution": reference_sql.LIFECYCLE_DISTRIBUTION_SQL,
+    "reopening_success": reference_sql.REOPENING_SUCCESS_SQL,
+    "active_user_trend": reference_sql.ACTIVE_USER_TREND_SQL,
+}
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", sorted(REPORT_SQL))
+def test_report_matches_reference_sql(spark, data_root, scale, name):
+    source = os.path.join(data_root, scale)
+    got = getattr(jobs, name)(spark, source).toPandas()
+    frames.assert_same_rows(got, frames.duckdb_result(REPORT_SQL[name], source))
