@@ -292,6 +292,81 @@ ACTIVE_USER_TREND_SQL = ("SELECT metric_date, total_users_with_open_accounts, ac
                          "ORDER BY metric_date")
 
 
+AVERAGE_ACCOUNT_AGE_SQL = with_snapshot("""
+SELECT 'ALL' AS grouping, CAST(NULL AS VARCHAR) AS group_value, count(*) AS accounts,
+       avg(days_active) AS avg_days_active FROM s
+UNION ALL
+SELECT 'STATUS', current_status, count(*), avg(days_active) FROM s GROUP BY current_status
+UNION ALL
+SELECT 'TYPE', account_type, count(*), avg(days_active) FROM s GROUP BY account_type""",
+                                        "corrected", "2020-08-12", "2020-08-12")
+
+VELOCITY_DISTRIBUTION_SQL = with_snapshot("""
+SELECT CASE WHEN transactions_last_7d >= 20 THEN 'VERY_HIGH'
+            WHEN transactions_last_7d >= 10 THEN 'HIGH'
+            WHEN transactions_last_7d >= 5 THEN 'MEDIUM'
+            WHEN transactions_last_7d >= 1 THEN 'LOW' ELSE 'NONE' END AS velocity_band,
+       count(*) AS accounts, count(*) * 100.0 / sum(count(*)) OVER () AS share
+FROM s GROUP BY 1""", "corrected", "2020-08-12", "2020-08-12")
+
+ENGAGEMENT_DISTRIBUTION_SQL = with_snapshot("""
+SELECT CAST(CASE WHEN transactions_last_7d > 0 AND transactions_last_7d >= 10 THEN 5
+                 WHEN transactions_last_7d > 0 AND transactions_last_7d >= 5 THEN 4
+                 WHEN transactions_last_7d > 0 THEN 3
+                 WHEN transactions_last_30d > 0 THEN 2 ELSE 1 END AS BIGINT) AS engagement_score,
+       count(*) AS accounts, count(*) * 100.0 / sum(count(*)) OVER () AS share
+FROM s GROUP BY 1""", "as_written", "2020-08-12", "2020-08-12")
+
+MATURITY_ANALYSIS_SQL = with_snapshot("""
+SELECT CASE WHEN days_active <= 30 THEN 'NEW' WHEN days_active <= 90 THEN 'GROWING'
+            WHEN days_active <= 365 THEN 'ESTABLISHED' ELSE 'MATURE' END AS maturity,
+       count(*) AS accounts, count(*) FILTER (WHERE transactions_last_7d > 0) AS active_7d_accounts,
+       avg(transactions_last_7d) AS avg_transactions_7d
+FROM s GROUP BY 1""", "corrected", "2020-08-12", "2020-08-12")
+
+MONTHLY_VOLUME_BY_TYPE_SQL = with_snapshot("""
+SELECT CAST(date_trunc('month', t.date) AS DATE) AS month_start,
+       CASE a.account_type WHEN 'uk_retail' THEN 'Current AC' WHEN 'uk_retail_pot' THEN 'Savings AC'
+         WHEN 'uk_retail_joint' THEN 'Joint AC' ELSE 'Unclassified AC' END AS account_type,
+       CAST(sum(t.n) AS BIGINT) AS transactions, count(DISTINCT t.account_id_hashed) AS accounts
+FROM tx t JOIN accepted a USING (account_id_hashed)
+WHERE t.n > 0 AND t.date BETWEEN DATE '2020-03-01' AND DATE '2020-08-31'
+  AND t.date >= a.created_date
+GROUP BY 1, 2""", "corrected", "2020-08-12", "2020-08-12")
+
+COHORT_RETENTION_SQL = with_snapshot("""
+, cohorts AS (
+  SELECT account_id_hashed, CAST(date_trunc('month', created_date) AS DATE) AS cohort_month
+  FROM accepted WHERE created_date <= DATE '2020-08-12'
+),
+active_months AS (
+  SELECT DISTINCT c.account_id_hashed, c.cohort_month,
+         CAST(12 * (year(t.date) - year(c.cohort_month)) + month(t.date) - month(c.cohort_month)
+              AS INTEGER) AS k
+  FROM cohorts c JOIN tx t USING (account_id_hashed) WHERE t.n > 0
+),
+sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM cohorts GROUP BY 1),
+retained AS (SELECT cohort_month, k, count(*) AS n FROM active_months GROUP BY 1, 2)
+SELECT z.cohort_month, z.cohort_size, 100.0 AS m0,
+  CASE WHEN z.cohort_month + INTERVAL 1 MONTH <= DATE '2020-08-12'
+       THEN coalesce(r1.n, 0) * 100.0 / z.cohort_size END AS m1,
+  CASE WHEN z.cohort_month + INTERVAL 2 MONTH <= DATE '2020-08-12'
+       THEN coalesce(r2.n, 0) * 100.0 / z.cohort_size END AS m2,
+  CASE WHEN z.cohort_month + INTERVAL 3 MONTH <= DATE '2020-08-12'
+       THEN coalesce(r3.n, 0) * 100.0 / z.cohort_size END AS m3,
+  CASE WHEN z.cohort_month + INTERVAL 6 MONTH <= DATE '2020-08-12'
+       THEN coalesce(r6.n, 0) * 100.0 / z.cohort_size END AS m6,
+  CASE WHEN z.cohort_month + INTERVAL 12 MONTH <= DATE '2020-08-12'
+       THEN coalesce(r12.n, 0) * 100.0 / z.cohort_size END AS m12
+FROM sizes z
+LEFT JOIN retained r1 ON r1.cohort_month = z.cohort_month AND r1.k = 1
+LEFT JOIN retained r2 ON r2.cohort_month = z.cohort_month AND r2.k = 2
+LEFT JOIN retained r3 ON r3.cohort_month = z.cohort_month AND r3.k = 3
+LEFT JOIN retained r6 ON r6.cohort_month = z.cohort_month AND r6.k = 6
+LEFT JOIN retained r12 ON r12.cohort_month = z.cohort_month AND r12.k = 12""",
+                                     "corrected", "2020-08-12", "2020-08-12")
+
+
 def reference_queries() -> dict[str, str]:
     """Reference SQL per query name, for the queries whose result SQL can state."""
     out = {
@@ -310,5 +385,11 @@ def reference_queries() -> dict[str, str]:
         "lifecycle_distribution": LIFECYCLE_DISTRIBUTION_SQL,
         "reopening_success": REOPENING_SUCCESS_SQL,
         "active_user_trend": ACTIVE_USER_TREND_SQL,
+        "average_account_age": AVERAGE_ACCOUNT_AGE_SQL,
+        "velocity_distribution": VELOCITY_DISTRIBUTION_SQL,
+        "engagement_distribution": ENGAGEMENT_DISTRIBUTION_SQL,
+        "maturity_analysis": MATURITY_ANALYSIS_SQL,
+        "monthly_volume_by_type": MONTHLY_VOLUME_BY_TYPE_SQL,
+        "cohort_retention": COHORT_RETENTION_SQL,
     }
     return out

@@ -100,6 +100,12 @@ REPORT_SQL = {
     "lifecycle_distribution": reference_sql.LIFECYCLE_DISTRIBUTION_SQL,
     "reopening_success": reference_sql.REOPENING_SUCCESS_SQL,
     "active_user_trend": reference_sql.ACTIVE_USER_TREND_SQL,
+    "average_account_age": reference_sql.AVERAGE_ACCOUNT_AGE_SQL,
+    "velocity_distribution": reference_sql.VELOCITY_DISTRIBUTION_SQL,
+    "engagement_distribution": reference_sql.ENGAGEMENT_DISTRIBUTION_SQL,
+    "maturity_analysis": reference_sql.MATURITY_ANALYSIS_SQL,
+    "monthly_volume_by_type": reference_sql.MONTHLY_VOLUME_BY_TYPE_SQL,
+    "cohort_retention": reference_sql.COHORT_RETENTION_SQL,
 }
 
 
