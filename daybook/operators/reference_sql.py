@@ -367,6 +367,73 @@ LEFT JOIN retained r12 ON r12.cohort_month = z.cohort_month AND r12.k = 12""",
                                      "corrected", "2020-08-12", "2020-08-12")
 
 
+# --- analyst views ------------------------------------------------------------------------
+
+ACCOUNT_PROFILE_SQL = with_snapshot("""
+SELECT account_id_hashed, user_id_hashed, account_type, created_ts, first_closed_ts,
+  last_reopened_ts, current_status, total_closures, total_reopenings, days_active,
+  CASE WHEN total_closures = 0 THEN 'NEVER_CLOSED' WHEN total_reopenings > 0 THEN 'REOPENED'
+       WHEN current_status = 'CLOSED' THEN 'CLOSED' ELSE 'ACTIVE' END
+    AS account_lifecycle_category,
+  coalesce(total_closures > 0 AND total_reopenings > 0, false) AS has_been_reopened,
+  created_date,
+  CAST(timezone('UTC', first_closed_ts) AS DATE) AS first_closed_date,
+  CAST(timezone('UTC', last_reopened_ts) AS DATE) AS last_reopened_date,
+  CAST(DATE '2020-08-12' - created_date AS BIGINT) AS account_age_days,
+  CAST(12 * (2020 - year(created_date)) + 8 - month(created_date) AS BIGINT) AS account_age_months,
+  CAST(2020 - year(created_date) AS BIGINT) AS account_age_years
+FROM s""", "as_written", "2020-08-12", "2020-08-12")
+
+ACCOUNT_ENGAGEMENT_SQL = """
+SELECT m.*,
+  CASE WHEN is_active_7d THEN 'ACTIVE_7D' WHEN is_active_30d THEN 'ACTIVE_30D'
+       ELSE 'INACTIVE' END AS activity_segment,
+  CASE WHEN transactions_last_7d >= 10 THEN 'HIGH' WHEN transactions_last_7d >= 5 THEN 'MEDIUM'
+       WHEN transactions_last_7d >= 1 THEN 'LOW' ELSE 'NONE' END AS transaction_intensity_7d,
+  CASE WHEN days_since_creation <= 30 THEN 'NEW' WHEN days_since_creation <= 90 THEN 'GROWING'
+       WHEN days_since_creation <= 365 THEN 'ESTABLISHED' ELSE 'MATURE' END AS account_maturity,
+  CAST(CASE WHEN is_active_7d THEN CASE WHEN transactions_last_7d >= 10 THEN 5
+                                        WHEN transactions_last_7d >= 5 THEN 4 ELSE 3 END
+            WHEN is_active_30d THEN 2 ELSE 1 END AS BIGINT) AS engagement_score,
+  CAST(year(metric_date) AS INTEGER) AS metric_year,
+  CAST(month(metric_date) AS INTEGER) AS metric_month,
+  CAST(quarter(metric_date) AS INTEGER) AS metric_quarter,
+  strftime(metric_date, '%Y-%m') AS metric_year_month,
+  dayname(metric_date) AS day_of_week
+FROM (""" + metrics_sql("as_written") + """) m"""
+
+
+def _transaction_report_sql(semantics: str) -> str:
+    return """
+SELECT f.*,
+  CASE WHEN transactions_num_7d_rolling >= 20 THEN 'VERY_HIGH'
+       WHEN transactions_num_7d_rolling >= 10 THEN 'HIGH'
+       WHEN transactions_num_7d_rolling >= 5 THEN 'MEDIUM'
+       WHEN transactions_num_7d_rolling >= 1 THEN 'LOW' ELSE 'NONE' END
+    AS transaction_velocity_7d,
+  CASE WHEN is_first_transaction THEN 'ACTIVATION'
+       WHEN days_since_account_created <= 30 THEN 'ONBOARDING'
+       WHEN days_since_account_created <= 90 THEN 'GROWTH' ELSE 'MATURE' END AS lifecycle_phase,
+  CASE WHEN days_since_last_transaction = 0 THEN 'CURRENT'
+       WHEN days_since_last_transaction <= 7 THEN 'RECENT'
+       WHEN days_since_last_transaction <= 30 THEN 'CASUAL' ELSE 'DORMANT' END
+    AS recency_segment,
+  CAST(year(trans_date) AS INTEGER) AS trans_year,
+  CAST(month(trans_date) AS INTEGER) AS trans_month,
+  CAST(quarter(trans_date) AS INTEGER) AS trans_quarter,
+  CAST(dayofweek(trans_date) + 1 AS INTEGER) AS trans_day_of_week,
+  strftime(trans_date, '%Y-%m') AS trans_year_month,
+  CAST(year(trans_date) AS VARCHAR) || '-Q' || CAST(quarter(trans_date) AS VARCHAR)
+    AS trans_year_quarter,
+  dayname(trans_date) AS trans_day_name,
+  dayofweek(trans_date) IN (0, 6) AS is_weekend
+FROM (""" + fact_sql(semantics) + """) f"""
+
+
+TRANSACTION_REPORT_SQL = _transaction_report_sql("as_written")
+TRANSACTION_REPORT_CORRECTED_SQL = _transaction_report_sql("corrected")
+
+
 def reference_queries() -> dict[str, str]:
     """Reference SQL per query name, for the queries whose result SQL can state."""
     out = {
@@ -391,5 +458,9 @@ def reference_queries() -> dict[str, str]:
         "maturity_analysis": MATURITY_ANALYSIS_SQL,
         "monthly_volume_by_type": MONTHLY_VOLUME_BY_TYPE_SQL,
         "cohort_retention": COHORT_RETENTION_SQL,
+        "account_profile": ACCOUNT_PROFILE_SQL,
+        "account_engagement": ACCOUNT_ENGAGEMENT_SQL,
+        "transaction_report": TRANSACTION_REPORT_SQL,
+        "transaction_report_corrected": TRANSACTION_REPORT_CORRECTED_SQL,
     }
     return out

@@ -106,6 +106,10 @@ REPORT_SQL = {
     "maturity_analysis": reference_sql.MATURITY_ANALYSIS_SQL,
     "monthly_volume_by_type": reference_sql.MONTHLY_VOLUME_BY_TYPE_SQL,
     "cohort_retention": reference_sql.COHORT_RETENTION_SQL,
+    "account_profile": reference_sql.ACCOUNT_PROFILE_SQL,
+    "account_engagement": reference_sql.ACCOUNT_ENGAGEMENT_SQL,
+    "transaction_report": reference_sql.TRANSACTION_REPORT_SQL,
+    "transaction_report_corrected": reference_sql.TRANSACTION_REPORT_CORRECTED_SQL,
 }
 
 
