@@ -434,6 +434,31 @@ TRANSACTION_REPORT_SQL = _transaction_report_sql("as_written")
 TRANSACTION_REPORT_CORRECTED_SQL = _transaction_report_sql("corrected")
 
 
+# --- active-users dashboard (corrected KPI) ----------------------------------------------
+
+ACTIVE_RATE_VS_TARGET_SQL = ("""
+SELECT metric_date, active_rate_7d, 0.6 AS target, active_rate_7d - 0.6 AS gap_to_target,
+       active_rate_7d >= 0.6 AS target_met
+FROM (""" + kpi_sql("corrected", "2020-05-15", "2020-08-12") + ") k")
+
+WEEKDAY_PATTERN_SQL = ("""
+SELECT CAST(dayofweek(metric_date) + 1 AS INTEGER) AS day_of_week,
+       dayname(metric_date) AS day_name, count(*) AS days, avg(active_rate_7d) AS avg_active_rate
+FROM (""" + kpi_sql("corrected", "2020-05-15", "2020-08-12") + ") k GROUP BY 1, 2")
+
+KPI_HEADLINE_SQL = ("""
+SELECT t.metric_date, t.active_rate_7d, t.active_users_7d, t.total_users_with_open_accounts,
+  CASE WHEN t.active_rate_7d >= 0.7 THEN 'EXCELLENT' WHEN t.active_rate_7d >= 0.5 THEN 'GOOD'
+       WHEN t.active_rate_7d >= 0.3 THEN 'AVERAGE' ELSE 'NEEDS_ATTENTION' END
+    AS performance_category,
+  t.active_rate_7d - d.active_rate_7d AS active_rate_7d_day_change,
+  t.active_rate_7d - w.active_rate_7d AS active_rate_7d_week_change
+FROM (""" + kpi_sql("corrected") + """) t
+LEFT JOIN (""" + kpi_sql("corrected") + """) d ON d.metric_date = t.metric_date - 1
+LEFT JOIN (""" + kpi_sql("corrected") + """) w ON w.metric_date = t.metric_date - 7
+WHERE t.metric_date = DATE '2020-08-12'""")
+
+
 def reference_queries() -> dict[str, str]:
     """Reference SQL per query name, for the queries whose result SQL can state."""
     out = {
@@ -462,5 +487,8 @@ def reference_queries() -> dict[str, str]:
         "account_engagement": ACCOUNT_ENGAGEMENT_SQL,
         "transaction_report": TRANSACTION_REPORT_SQL,
         "transaction_report_corrected": TRANSACTION_REPORT_CORRECTED_SQL,
+        "active_rate_vs_target": ACTIVE_RATE_VS_TARGET_SQL,
+        "weekday_pattern": WEEKDAY_PATTERN_SQL,
+        "kpi_headline": KPI_HEADLINE_SQL,
     }
     return out

@@ -110,6 +110,9 @@ REPORT_SQL = {
     "account_engagement": reference_sql.ACCOUNT_ENGAGEMENT_SQL,
     "transaction_report": reference_sql.TRANSACTION_REPORT_SQL,
     "transaction_report_corrected": reference_sql.TRANSACTION_REPORT_CORRECTED_SQL,
+    "active_rate_vs_target": reference_sql.ACTIVE_RATE_VS_TARGET_SQL,
+    "weekday_pattern": reference_sql.WEEKDAY_PATTERN_SQL,
+    "kpi_headline": reference_sql.KPI_HEADLINE_SQL,
 }
 
 
