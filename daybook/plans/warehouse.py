@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from daybook.functions.dates import as_date
-from daybook.operators import fact, kpi, metrics, snapshot
+from daybook.operators import fact, kpi, metrics, snapshot, views
 from daybook.operators.snapshot import AS_WRITTEN, CORRECTED, check_semantics, report_days
 from daybook.plans import store
 from daybook.sources import schemas
@@ -357,3 +357,36 @@ def merge_current_state(spark: SparkSession, corrected_snapshot: DataFrame, path
 def read_current_state(spark: SparkSession, path: str) -> DataFrame:
     return store.read_keyed(spark, path).select(*STATE_COLUMNS)
 
+
+
+VIEW_NAMES = {
+    "dim_accounts": "dim_accounts_view",
+    "dim_account_metrics_daily": "dim_account_metrics_daily_view",
+    "fact_7d_active_users": "fact_7d_active_users_view",
+    "fact_account_trans_daily": "fact_account_trans_daily_view",
+}
+
+
+def register_views(spark: SparkSession, warehouse: Warehouse, as_of) -> list[str]:
+    """Name the stored tables and their analyst views for SQL users of this session.
+
+    Registers each of the four stored tables under its own name and each
+    analyst view under ``<table>_view``; the profile and KPI report views
+    describe ``as_of``.  The views are lazy: every query reads the stored
+    partitions it needs, with the date filters pushed to the scan.
+    Returns the registered names.
+    """
+    tables = {table: warehouse.read(spark, table) for table in TABLES}
+    derived = {
+        "dim_accounts": views.account_profile(tables["dim_accounts"], as_of),
+        "dim_account_metrics_daily": views.account_engagement(
+            tables["dim_account_metrics_daily"]),
+        "fact_7d_active_users": views.active_users_report(
+            tables["fact_7d_active_users"], as_of, warehouse.semantics),
+        "fact_account_trans_daily": views.transaction_report(
+            tables["fact_account_trans_daily"]),
+    }
+    for table in TABLES:
+        tables[table].createOrReplaceTempView(table)
+        derived[table].createOrReplaceTempView(VIEW_NAMES[table])
+    return sorted(list(TABLES) + list(VIEW_NAMES.values()))
