@@ -29,6 +29,21 @@ def account_type_label(raw: Column, mapping: dict[str, str] | None = None,
     return expr.otherwise(default) if expr is not None else F.lit(default)
 
 
+def account_type_label_sql(column: str, mapping: dict[str, str] | None = None,
+                           default: str = UNCLASSIFIED_LABEL) -> str:
+    """SQL form of :func:`account_type_label` over the column named ``column``."""
+    mapping = ACCOUNT_TYPE_LABELS if mapping is None else mapping
+
+    def quoted(text: str) -> str:
+        return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+    if not mapping:
+        return quoted(default)
+    branches = " ".join(f"WHEN {quoted(code)} THEN {quoted(label)}"
+                        for code, label in mapping.items())
+    return f"CASE {column} {branches} ELSE {quoted(default)} END"
+
+
 def _bands(value: Column, rules: list[tuple[str, object]], default: str) -> Column:
     """``when`` chain from ``(op, threshold, label)`` rules, first match wins."""
     expr = None

@@ -30,6 +30,16 @@ def round_ratio(numerator: Column, denominator: Column, scale: int) -> Column:
     return F.when(b > 0, signed.cast("double") / F.lit(float(s)))
 
 
+def round_ratio_sql(numerator: str, denominator: str, scale: int) -> str:
+    """SQL form of :func:`round_ratio` over two SQL expressions."""
+    s = 10 ** scale
+    a = f"CAST({numerator} AS BIGINT)"
+    b = f"CAST({denominator} AS BIGINT)"
+    magnitude = f"((abs({a}) * {2 * s} + {b}) div ({b} * 2))"
+    return (f"CASE WHEN {b} > 0 THEN CAST(CASE WHEN {a} < 0 THEN -{magnitude} "
+            f"ELSE {magnitude} END AS DOUBLE) / CAST({s} AS DOUBLE) END")
+
+
 def guarded_ratio(numerator: Column, denominator: Column, scale: int) -> Column:
     """Rounded ratio that is 0.0 when the divisor is 0 (KPI table convention)."""
     return F.coalesce(round_ratio(numerator, denominator, scale), F.lit(0.0))

@@ -459,6 +459,74 @@ LEFT JOIN (""" + kpi_sql("corrected") + """) w ON w.metric_date = t.metric_date
 WHERE t.metric_date = DATE '2020-08-12'""")
 
 
+CHURN_RISK_SQL = with_snapshot("""
+, idle AS (
+  SELECT account_id_hashed, user_id_hashed, account_type,
+         coalesce(days_since_last_transaction, days_active) AS idle_days,
+         CAST(CASE WHEN transactions_last_7d > 0 THEN CASE WHEN transactions_last_7d >= 10 THEN 5
+                                                           WHEN transactions_last_7d >= 5 THEN 4
+                                                           ELSE 3 END
+                   WHEN transactions_last_30d > 0 THEN 2 ELSE 1 END AS BIGINT) AS engagement_score
+  FROM s WHERE current_status = 'OPEN'
+)
+SELECT CAST(row_number() OVER (ORDER BY idle_days DESC, account_id_hashed) AS INTEGER) AS rank,
+       account_id_hashed, user_id_hashed, account_type, idle_days, engagement_score,
+       CASE WHEN idle_days >= 50 THEN 'CRITICAL' WHEN idle_days >= 36 THEN 'HIGH'
+            ELSE 'MEDIUM' END AS risk_level
+FROM idle WHERE idle_days >= 30
+QUALIFY rank <= 10""", "corrected", "2020-08-12", "2020-08-12")
+
+REOPENING_SUCCESS_BY_QUARTER_SQL = with_snapshot("""
+, per_quarter AS (
+  SELECT CAST(date_trunc('quarter', CAST(timezone('UTC', last_reopened_ts) AS DATE)) AS DATE)
+           AS quarter_start,
+         count(*) AS reopened_accounts,
+         count(*) FILTER (WHERE current_status = 'OPEN') AS still_open,
+         count(*) FILTER (WHERE current_status = 'CLOSED') AS closed_again,
+         count(*) FILTER (WHERE current_status = 'OPEN') * 100.0 / count(*) AS still_open_share
+  FROM s WHERE total_closures > 0 AND total_reopenings > 0 GROUP BY 1
+)
+SELECT q.*, q.still_open_share - p.still_open_share AS share_change
+FROM per_quarter q
+LEFT JOIN per_quarter p ON p.quarter_start = CAST(q.quarter_start - INTERVAL 3 MONTH AS DATE)""",
+                                                 "corrected", "2020-08-12", "2020-08-12")
+
+VOLUME_HEADLINE_SQL = """
+WITH per_day AS (
+  SELECT date, sum(transactions_num) AS v, count(DISTINCT account_id_hashed) AS a
+  FROM account_transactions
+  WHERE account_id_hashed IS NOT NULL AND date IS NOT NULL AND transactions_num > 0
+  GROUP BY date
+),
+by_day AS (
+  SELECT d::DATE AS d,
+    (SELECT v FROM per_day WHERE date = d::DATE) AS v,
+    (SELECT a FROM per_day WHERE date = d::DATE) AS a,
+    (SELECT sum(v) FROM per_day WHERE date BETWEEN d::DATE - 6 AND d::DATE) AS s
+  FROM (VALUES (DATE '2020-08-12'), (DATE '2020-08-11'), (DATE '2020-08-05')) t(d)
+)
+SELECT DATE '2020-08-12' AS metric_date,
+  CAST(coalesce(t.v, 0) AS BIGINT) AS daily_volume, CAST(coalesce(t.s, 0) AS BIGINT) AS volume_7d,
+  CASE WHEN coalesce(t.a, 0) > 0 THEN t.v * 1.0 / t.a END AS volume_per_account,
+  CASE WHEN coalesce(y.v, 0) <> 0 THEN (coalesce(t.v, 0) - y.v) * 1.0 / y.v END AS daily_change,
+  CASE WHEN coalesce(w.s, 0) <> 0 THEN (coalesce(t.s, 0) - w.s) * 1.0 / w.s END
+    AS volume_7d_change,
+  CASE WHEN coalesce(y.a, 0) > 0 AND y.v <> 0 AND coalesce(t.a, 0) > 0
+       THEN (t.v * 1.0 / t.a - y.v * 1.0 / y.a) / (y.v * 1.0 / y.a) END AS per_account_change
+FROM by_day t, by_day y, by_day w
+WHERE t.d = DATE '2020-08-12' AND y.d = DATE '2020-08-11' AND w.d = DATE '2020-08-05'"""
+
+WEEKLY_ACTIVE_SUMMARY_SQL = ("""
+SELECT k.metric_date AS week_ending, k.active_users_7d, k.total_users_with_open_accounts,
+       k.active_rate_7d,
+       CASE WHEN p.active_rate_7d <> 0
+            THEN (k.active_rate_7d - p.active_rate_7d) / p.active_rate_7d END AS rate_change
+FROM (""" + kpi_sql("corrected", "2020-07-05", "2020-08-09") + """) k
+JOIN (""" + kpi_sql("corrected", "2020-07-05", "2020-08-09") + """) p
+  ON p.metric_date = k.metric_date - 7
+WHERE dayofweek(k.metric_date) = 0""")
+
+
 def reference_queries() -> dict[str, str]:
     """Reference SQL per query name, for the queries whose result SQL can state."""
     out = {
@@ -490,5 +558,9 @@ def reference_queries() -> dict[str, str]:
         "active_rate_vs_target": ACTIVE_RATE_VS_TARGET_SQL,
         "weekday_pattern": WEEKDAY_PATTERN_SQL,
         "kpi_headline": KPI_HEADLINE_SQL,
+        "churn_risk": CHURN_RISK_SQL,
+        "reopening_success_by_quarter": REOPENING_SUCCESS_BY_QUARTER_SQL,
+        "volume_headline": VOLUME_HEADLINE_SQL,
+        "weekly_active_summary": WEEKLY_ACTIVE_SUMMARY_SQL,
     }
     return out

@@ -30,12 +30,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.dates import as_date, day_number, days_between, utc_date
-from daybook.functions.labels import account_type_label
-from daybook.functions.numeric import round_ratio
+from daybook.functions.dates import as_date, utc_date
+from daybook.functions.labels import account_type_label_sql
+from daybook.functions.numeric import round_ratio_sql
 from daybook.sources.ingest import ACCOUNT, CleanSources
 
 AS_WRITTEN = "as_written"
@@ -247,48 +247,49 @@ def _windowed(clean: CleanSources, start, end, transaction_partials, closure_par
                               {**_ATTRIBUTES, **_MEASURES}))
     )
 
-    by_day = Window.partitionBy(ACCOUNT).orderBy(day_number(F.col("day")))
-    upto = by_day.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    last7 = by_day.rangeBetween(-6, Window.currentRow)
-    last30 = by_day.rangeBetween(-29, Window.currentRow)
-    whole = by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    def over(frame: str) -> str:
+        return f"OVER (PARTITION BY {ACCOUNT} ORDER BY unix_date(day) {frame})"
 
-    windowed = stacked.select(
+    upto = over("RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW")
+    last7 = over("RANGE BETWEEN 6 PRECEDING AND CURRENT ROW")
+    last30 = over("RANGE BETWEEN 29 PRECEDING AND CURRENT ROW")
+    whole = over("ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
+    # One expression list (a single call) with every frame over the same ordering,
+    # so Spark evaluates them all in one sorted window pass.
+    return stacked.selectExpr(
         ACCOUNT, "day", "is_grid", *_ATTRIBUTES.keys(),
-        F.sum("tx_total").over(upto).alias("sum_total"),
-        F.sum("tx_rows").over(upto).alias("sum_rows"),
-        F.sum("tx_days").over(upto).alias("tx_days"),
-        F.min("tx_first").over(upto).alias("first_tx"),
-        F.max("tx_last").over(upto).alias("last_tx"),
-        F.max("tx_max").over(upto).alias("max_tx"),
-        F.sum("tx_positive").over(last7).alias("sum7"),
-        F.sum("tx_positive").over(last30).alias("sum30"),
-        F.sum("c_n").over(upto).alias("c_upto"),
-        F.sum("r_n").over(upto).alias("r_upto"),
-        F.min("c_min").over(upto).alias("first_closed_ts"),
-        F.max("c_max").over(upto).alias("last_closed_ts"),
-        F.max("r_max").over(upto).alias("last_reopened_ts"),
-        F.sum("c_n").over(whole).alias("c_all"),
-        F.sum("r_n").over(whole).alias("r_all"),
-    ).where(F.col("is_grid"))
-    return windowed
-
-
-def _status_and_counts(semantics: str):
-    """Status, closures and reopenings columns of one semantics over windowed rows."""
-    c = F.coalesce(F.col("c_upto"), F.lit(0)).cast("long")
-    r = F.coalesce(F.col("r_upto"), F.lit(0)).cast("long")
+        f"sum(tx_total) {upto} AS sum_total",
+        f"sum(tx_rows) {upto} AS sum_rows",
+        f"sum(tx_days) {upto} AS tx_days",
+        f"min(tx_first) {upto} AS first_tx",
+        f"max(tx_last) {upto} AS last_tx",
+        f"max(tx_max) {upto} AS max_tx",
+        f"sum(tx_positive) {last7} AS sum7",
+        f"sum(tx_positive) {last30} AS sum30",
+        f"sum(c_n) {upto} AS c_upto",
+        f"sum(r_n) {upto} AS r_upto",
+        f"min(c_min) {upto} AS first_closed_ts",
+        f"max(c_max) {upto} AS last_closed_ts",
+        f"max(r_max) {upto} AS last_reopened_ts",
+        f"sum(c_n) {whole} AS c_all",
+        f"sum(r_n) {whole} AS r_all",
+    ).where("is_grid")
+
+
+def _status_and_counts(semantics: str) -> tuple[str, str, str]:
+    """SQL of status, closures and reopenings of one semantics over windowed rows."""
+    c = "coalesce(c_upto, 0)"
+    r = "coalesce(r_upto, 0)"
     if semantics == AS_WRITTEN:
-        reopened_after = F.col("last_reopened_ts") > F.col("first_closed_ts")
-        closures_out = F.col("copies") * c * F.greatest(F.coalesce(F.col("r_all"), F.lit(0)),
-                                                        F.lit(1))
-        reopenings_out = F.col("copies") * r * F.greatest(F.coalesce(F.col("c_all"), F.lit(0)),
-                                                          F.lit(1))
+        reopened_after = "last_reopened_ts > first_closed_ts"
+        closures_out = f"copies * {c} * greatest(coalesce(r_all, 0), 1)"
+        reopenings_out = f"copies * {r} * greatest(coalesce(c_all, 0), 1)"
     else:
-        reopened_after = F.col("last_reopened_ts") > F.col("last_closed_ts")
+        reopened_after = "last_reopened_ts > last_closed_ts"
         closures_out, reopenings_out = c, r
-    status = F.when((c == 0) | F.coalesce(reopened_after, F.lit(False)), "OPEN").otherwise("CLOSED")
-    return status, closures_out.cast("long"), reopenings_out.cast("long")
+    status = (f"CASE WHEN {c} = 0 OR coalesce({reopened_after}, false) "
+              "THEN 'OPEN' ELSE 'CLOSED' END")
+    return status, f"CAST({closures_out} AS BIGINT)", f"CAST({reopenings_out} AS BIGINT)"
 
 
 def semantics_pair(clean: CleanSources, start=DEFAULT_START, end=DEFAULT_END,
@@ -297,36 +298,37 @@ def semantics_pair(clean: CleanSources, start=DEFAULT_START, end=DEFAULT_END,
     windowed = _windowed(clean, start, end, None, None, None, AS_WRITTEN, days)
     status_w, closures_w, reopenings_w = _status_and_counts(AS_WRITTEN)
     status_c, closures_c, reopenings_c = _status_and_counts(CORRECTED)
-    return windowed.select(
-        F.col("day").alias("metric_date"), ACCOUNT,
-        status_w.alias("status_as_written"), status_c.alias("status_corrected"),
-        closures_w.alias("closures_as_written"), closures_c.alias("closures_corrected"),
-        reopenings_w.alias("reopenings_as_written"), reopenings_c.alias("reopenings_corrected"))
+    return windowed.selectExpr(
+        "day AS metric_date", ACCOUNT,
+        f"{status_w} AS status_as_written", f"{status_c} AS status_corrected",
+        f"{closures_w} AS closures_as_written", f"{closures_c} AS closures_corrected",
+        f"{reopenings_w} AS reopenings_as_written", f"{reopenings_c} AS reopenings_corrected")
 
 
 def _project(windowed: DataFrame, semantics: str) -> DataFrame:
     status, closures_out, reopenings_out = _status_and_counts(semantics)
-    out = windowed.select(
-        F.col("day").alias("metric_date"),
-        F.col(ACCOUNT),
-        F.col("user_id_hashed"),
-        account_type_label(F.col("account_type")).alias("account_type"),
-        F.col("created_ts"),
-        F.col("first_closed_ts"),
-        F.col("last_reopened_ts"),
-        status.alias("current_status"),
-        closures_out.alias("total_closures"),
-        reopenings_out.alias("total_reopenings"),
-        days_between(F.col("day"), F.col("created_date")).alias("days_active"),
-        F.coalesce(F.col("sum_total"), F.lit(0)).cast("long").alias("total_transactions"),
-        F.coalesce(F.col("tx_days"), F.lit(0)).cast("long").alias("total_transaction_days"),
-        F.col("first_tx").alias("first_transaction_date"),
-        F.col("last_tx").alias("last_transaction_date"),
-        round_ratio(F.col("sum_total"), F.col("sum_rows"), 2).alias("avg_daily_transactions"),
-        F.coalesce(F.col("max_tx"), F.lit(0)).cast("long").alias("max_daily_transactions"),
-        F.coalesce(F.col("sum7"), F.lit(0)).cast("long").alias("transactions_last_7d"),
-        F.coalesce(F.col("sum30"), F.lit(0)).cast("long").alias("transactions_last_30d"),
-        days_between(F.col("day"), F.col("last_tx")).alias("days_since_last_transaction"),
-        F.col("last_closed_ts"),
-    )
-    return out.select(*snapshot_columns(semantics))
+    columns = {
+        "metric_date": "day",
+        ACCOUNT: ACCOUNT,
+        "user_id_hashed": "user_id_hashed",
+        "account_type": account_type_label_sql("account_type"),
+        "created_ts": "created_ts",
+        "first_closed_ts": "first_closed_ts",
+        "last_reopened_ts": "last_reopened_ts",
+        "current_status": status,
+        "total_closures": closures_out,
+        "total_reopenings": reopenings_out,
+        "days_active": "CAST(datediff(day, created_date) AS BIGINT)",
+        "total_transactions": "CAST(coalesce(sum_total, 0) AS BIGINT)",
+        "total_transaction_days": "CAST(coalesce(tx_days, 0) AS BIGINT)",
+        "first_transaction_date": "first_tx",
+        "last_transaction_date": "last_tx",
+        "avg_daily_transactions": round_ratio_sql("sum_total", "sum_rows", 2),
+        "max_daily_transactions": "CAST(coalesce(max_tx, 0) AS BIGINT)",
+        "transactions_last_7d": "CAST(coalesce(sum7, 0) AS BIGINT)",
+        "transactions_last_30d": "CAST(coalesce(sum30, 0) AS BIGINT)",
+        "days_since_last_transaction": "CAST(datediff(day, last_tx) AS BIGINT)",
+        "last_closed_ts": "last_closed_ts",
+    }
+    return windowed.selectExpr(*[f"{columns[name]} AS {name}"
+                                 for name in snapshot_columns(semantics)])

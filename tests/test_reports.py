@@ -113,6 +113,10 @@ REPORT_SQL = {
     "active_rate_vs_target": reference_sql.ACTIVE_RATE_VS_TARGET_SQL,
     "weekday_pattern": reference_sql.WEEKDAY_PATTERN_SQL,
     "kpi_headline": reference_sql.KPI_HEADLINE_SQL,
+    "churn_risk": reference_sql.CHURN_RISK_SQL,
+    "reopening_success_by_quarter": reference_sql.REOPENING_SUCCESS_BY_QUARTER_SQL,
+    "volume_headline": reference_sql.VOLUME_HEADLINE_SQL,
+    "weekly_active_summary": reference_sql.WEEKLY_ACTIVE_SUMMARY_SQL,
 }
 
 
