@@ -23,6 +23,10 @@ def as_date(value) -> dt.date:
     return dt.date.fromisoformat(str(value))
 
 
+# SQL form of :func:`utc_date`; ``{}`` is the timestamp expression.
+UTC_DATE_SQL = "date_from_unix_date(CAST(floor(unix_micros({}) / 86400000000) AS INT))"
+
+
 def utc_date(ts: Column) -> Column:
     """Calendar day (UTC) of a timestamp, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))

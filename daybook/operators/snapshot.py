@@ -141,10 +141,10 @@ _ATTRIBUTES = {
 }
 # How each measure of two rows of the same account and bucket combines.
 _FOLD = {
-    "tx_total": F.sum, "tx_rows": F.sum, "tx_positive": F.sum, "tx_max": F.max,
-    "tx_days": F.sum, "tx_first": F.min, "tx_last": F.max,
-    "c_n": F.sum, "c_min": F.min, "c_max": F.max,
-    "r_n": F.sum, "r_max": F.max,
+    "tx_total": "sum", "tx_rows": "sum", "tx_positive": "sum", "tx_max": "max",
+    "tx_days": "sum", "tx_first": "min", "tx_last": "max",
+    "c_n": "sum", "c_min": "min", "c_max": "max",
+    "r_n": "sum", "r_max": "max",
 }
 
 
@@ -192,7 +192,7 @@ def folded_partials(tx: DataFrame, closures: DataFrame, reopenings: DataFrame,
               .when(day > F.lit(last_day), F.lit(after))
               .otherwise(day))
     return merged.groupBy(ACCOUNT, bucket.alias("day")).agg(
-        *[fold(name).alias(name) for name, fold in _FOLD.items()])
+        *[F.expr(f"{fold}({name}) AS {name}") for name, fold in _FOLD.items()])
 
 
 def account_snapshots(clean: CleanSources, start=DEFAULT_START, end=DEFAULT_END,

@@ -19,10 +19,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.dates import utc_date
+from daybook.functions.dates import UTC_DATE_SQL
 from daybook.sources.raw import RawSources
 
 ACCOUNT = "account_id_hashed"
@@ -44,39 +44,33 @@ class CleanSources:
     transactions: DataFrame
 
 
-def _null_safe_same(low: Column, high: Column) -> Column:
-    return low.eqNullSafe(high)
-
-
 def accepted_accounts(created: DataFrame) -> DataFrame:
     """One row per accepted account: id, user, raw type, created_ts, created_date, copies.
 
     A single aggregation by account decides acceptance: the account's rows are
     all identical exactly when the minimum and maximum of every column agree
-    and ``account_type`` is either always or never NULL.
+    and ``account_type`` is either always or never NULL.  The expressions are
+    SQL lists, so building the plan takes a handful of calls.
     """
-    keyed = created.where(F.col(ACCOUNT).isNotNull() & F.col("user_id_hashed").isNotNull()
-                          & F.col("created_ts").isNotNull())
+    keyed = created.where(f"{ACCOUNT} IS NOT NULL AND user_id_hashed IS NOT NULL "
+                          "AND created_ts IS NOT NULL")
     per_account = keyed.groupBy(ACCOUNT).agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.min("user_id_hashed").alias("user_id_hashed"),
-        F.max("user_id_hashed").alias("_user_max"),
-        F.min("created_ts").alias("created_ts"),
-        F.max("created_ts").alias("_ts_max"),
-        F.min("account_type").alias("account_type"),
-        F.max("account_type").alias("_type_max"),
-        F.count("account_type").alias("_type_rows"),
-    )
-    consistent = (
-        _null_safe_same(F.col("user_id_hashed"), F.col("_user_max"))
-        & _null_safe_same(F.col("created_ts"), F.col("_ts_max"))
-        & _null_safe_same(F.col("account_type"), F.col("_type_max"))
-        & ((F.col("_type_rows") == 0) | (F.col("_type_rows") == F.col("copies")))
+        F.expr("count(1) AS copies"),
+        F.expr("min(user_id_hashed) AS user_id_hashed"),
+        F.expr("max(user_id_hashed) AS _user_max"),
+        F.expr("min(created_ts) AS created_ts"),
+        F.expr("max(created_ts) AS _ts_max"),
+        F.expr("min(account_type) AS account_type"),
+        F.expr("max(account_type) AS _type_max"),
+        F.expr("count(account_type) AS _type_rows"),
     )
-    return per_account.where(consistent).select(
+    consistent = ("user_id_hashed <=> _user_max AND created_ts <=> _ts_max "
+                  "AND account_type <=> _type_max "
+                  "AND (_type_rows = 0 OR _type_rows = copies)")
+    return per_account.where(consistent).selectExpr(
         ACCOUNT, "user_id_hashed", "account_type", "created_ts",
-        utc_date(F.col("created_ts")).alias("created_date"),
-        F.col("copies").cast("long").alias("copies"),
+        f"{UTC_DATE_SQL.format('created_ts')} AS created_date",
+        "CAST(copies AS BIGINT) AS copies",
     )
 
 
