@@ -11,6 +11,8 @@ the columns of both semantics side by side.
 
 from __future__ import annotations
 
+from daybook.streaming import reference_sql as streaming_reference_sql
+
 SNAPSHOT_CTES = """
 keyed AS (
   SELECT * FROM account_created
@@ -527,6 +529,50 @@ JOIN (""" + kpi_sql("corrected", "2020-07-05", "2020-08-09") + """) p
 WHERE dayofweek(k.metric_date) = 0""")
 
 
+ACTIVE_INACTIVE_SPLIT_SQL = ("""
+SELECT p.segment, p.users,
+       CASE WHEN k.total_users_with_open_accounts > 0
+            THEN p.users * 100.0 / k.total_users_with_open_accounts END AS share
+FROM (""" + kpi_sql("corrected") + """) k,
+LATERAL (VALUES ('ACTIVE', k.active_users_7d),
+                ('INACTIVE', k.total_users_with_open_accounts - k.active_users_7d)) p(segment, users)
+WHERE k.metric_date = DATE '2020-08-12'""")
+
+# Report day of each month from March to the report date: the month's last day, or
+# 2020-08-12 in August.
+MONTH_REPORT_DAYS = ["2020-03-31", "2020-04-30", "2020-05-31", "2020-06-30", "2020-07-31",
+                     "2020-08-12"]
+
+_ENGAGEMENT_SCORE = """CASE WHEN transactions_last_7d > 0 THEN
+    CASE WHEN transactions_last_7d >= 10 THEN 5 WHEN transactions_last_7d >= 5 THEN 4 ELSE 3 END
+  WHEN transactions_last_30d > 0 THEN 2 ELSE 1 END"""
+
+
+def _on_month_report_days(body: str) -> str:
+    """``body`` over the corrected snapshot of each month's report day, stacked."""
+    return " UNION ALL ".join(
+        "SELECT * FROM (" + with_snapshot(body, "corrected", day, day) + ")"
+        for day in MONTH_REPORT_DAYS)
+
+
+ENGAGEMENT_TREND_SQL = ("""
+WITH per_month AS (""" + _on_month_report_days("""
+SELECT CAST(date_trunc('month', metric_date) AS DATE) AS month_start, metric_date AS report_date,
+       count(*) AS accounts, avg(""" + _ENGAGEMENT_SCORE + """) AS avg_engagement_score
+FROM s GROUP BY metric_date""") + """)
+SELECT month_start, report_date, accounts, avg_engagement_score,
+       avg_engagement_score - lag(avg_engagement_score) OVER (ORDER BY month_start)
+         AS score_change
+FROM per_month""")
+
+ACTIVITY_SEGMENT_EVOLUTION_SQL = _on_month_report_days("""
+SELECT CAST(date_trunc('month', metric_date) AS DATE) AS month_start,
+       CASE WHEN transactions_last_7d > 0 THEN 'ACTIVE_7D'
+            WHEN transactions_last_30d > 0 THEN 'ACTIVE_30D' ELSE 'INACTIVE' END AS segment,
+       count(*) AS accounts, count(*) * 100.0 / sum(count(*)) OVER () AS share
+FROM s GROUP BY 1, 2""")
+
+
 def reference_queries() -> dict[str, str]:
     """Reference SQL per query name, for the queries whose result SQL can state."""
     out = {
@@ -562,5 +608,9 @@ def reference_queries() -> dict[str, str]:
         "reopening_success_by_quarter": REOPENING_SUCCESS_BY_QUARTER_SQL,
         "volume_headline": VOLUME_HEADLINE_SQL,
         "weekly_active_summary": WEEKLY_ACTIVE_SUMMARY_SQL,
+        "active_inactive_split": ACTIVE_INACTIVE_SPLIT_SQL,
+        "engagement_trend": ENGAGEMENT_TREND_SQL,
+        "activity_segment_evolution": ACTIVITY_SEGMENT_EVOLUTION_SQL,
+        "streaming_daily_volume": streaming_reference_sql.DAILY_VOLUME_SQL,
     }
     return out

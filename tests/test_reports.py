@@ -117,6 +117,9 @@ REPORT_SQL = {
     "reopening_success_by_quarter": reference_sql.REOPENING_SUCCESS_BY_QUARTER_SQL,
     "volume_headline": reference_sql.VOLUME_HEADLINE_SQL,
     "weekly_active_summary": reference_sql.WEEKLY_ACTIVE_SUMMARY_SQL,
+    "active_inactive_split": reference_sql.ACTIVE_INACTIVE_SPLIT_SQL,
+    "engagement_trend": reference_sql.ENGAGEMENT_TREND_SQL,
+    "activity_segment_evolution": reference_sql.ACTIVITY_SEGMENT_EVOLUTION_SQL,
 }
 
 

@@ -9,6 +9,7 @@ import pytest
 import frames
 from daybook import jobs
 from daybook.streaming import feeds
+from daybook.streaming.reference_sql import DAILY_VOLUME_SQL
 
 
 @pytest.fixture(scope="module")
@@ -16,15 +17,6 @@ def folder(data_root):
     return os.path.join(data_root, "sf0.001")
 
 
-DAILY_VOLUME_SQL = """
-SELECT date, CAST(sum(transactions_num) AS BIGINT) AS volume, count(*) AS rows,
-       count(DISTINCT account_id_hashed) AS accounts
-FROM account_transactions
-WHERE account_id_hashed IS NOT NULL AND date IS NOT NULL AND transactions_num > 0
-GROUP BY date
-"""
-
-
 def test_daily_volume_matches_batch_and_replays(spark, folder, tmp_path):
     root = str(tmp_path / "volume")
     first = feeds.daily_volume(spark, folder, root, max_files_per_trigger=1).toPandas()
