@@ -573,6 +573,53 @@ SELECT CAST(date_trunc('month', metric_date) AS DATE) AS month_start,
 FROM s GROUP BY 1, 2""")
 
 
+def _active_users_report_sql(semantics: str) -> str:
+    """One day's KPI report; as written the trend columns are NULL, corrected they are
+    looked up 1 and 7 calendar days back."""
+    if semantics == "as_written":
+        prev_day, prev_week = "CAST(NULL AS DOUBLE)", "CAST(NULL AS DOUBLE)"
+    else:
+        prev_day, prev_week = "d.active_rate_7d", "w.active_rate_7d"
+    return ("""
+SELECT t.metric_date, t.total_users_with_open_accounts, t.active_users_7d,
+  CAST(round(CAST(t.active_rate_7d AS DECIMAL(12, 6)) * 100, 2) AS DOUBLE) AS active_rate_7d_pct,
+  t.total_open_accounts, t.active_accounts_7d,
+  CAST(round(CAST(t.active_accounts_rate_7d AS DECIMAL(12, 6)) * 100, 2) AS DOUBLE)
+    AS active_accounts_rate_7d_pct,
+  t.total_transactions_7d,
+  round(t.avg_transactions_per_active_user, 2) AS avg_transactions_per_active_user,
+  round(t.avg_transactions_per_active_account, 2) AS avg_transactions_per_active_account,
+  """ + _half_up("t.total_open_accounts", "t.total_users_with_open_accounts", 2, "NULL") + """
+    AS accounts_per_user,
+  t.total_users_with_open_accounts - t.active_users_7d AS inactive_users_7d,
+  CAST(round((1 - CAST(t.active_rate_7d AS DECIMAL(12, 6))) * 100, 2) AS DOUBLE)
+    AS inactive_rate_7d_pct,
+  CAST(year(t.metric_date) AS INTEGER) AS metric_year,
+  CAST(month(t.metric_date) AS INTEGER) AS metric_month,
+  CAST(quarter(t.metric_date) AS INTEGER) AS metric_quarter,
+  CAST(dayofweek(t.metric_date) + 1 AS INTEGER) AS metric_day_of_week,
+  strftime(t.metric_date, '%Y-%m') AS metric_year_month,
+  CAST(year(t.metric_date) AS VARCHAR) || '-Q' || CAST(quarter(t.metric_date) AS VARCHAR)
+    AS metric_year_quarter,
+  strftime(t.metric_date, '%B %Y') AS metric_month_name,
+  dayname(t.metric_date) AS metric_day_name,
+  CASE WHEN t.active_rate_7d >= 0.7 THEN 'EXCELLENT' WHEN t.active_rate_7d >= 0.5 THEN 'GOOD'
+       WHEN t.active_rate_7d >= 0.3 THEN 'AVERAGE' ELSE 'NEEDS_ATTENTION' END
+    AS performance_category,
+  """ + prev_day + """ AS active_rate_7d_prev_day,
+  t.active_rate_7d - """ + prev_day + """ AS active_rate_7d_day_change,
+  """ + prev_week + """ AS active_rate_7d_prev_week,
+  t.active_rate_7d - """ + prev_week + """ AS active_rate_7d_week_change
+FROM (""" + kpi_sql(semantics) + """) t
+LEFT JOIN (""" + kpi_sql(semantics) + """) d ON d.metric_date = t.metric_date - 1
+LEFT JOIN (""" + kpi_sql(semantics) + """) w ON w.metric_date = t.metric_date - 7
+WHERE t.metric_date = DATE '2020-08-12'""")
+
+
+ACTIVE_USERS_REPORT_SQL = _active_users_report_sql("as_written")
+ACTIVE_USERS_REPORT_CORRECTED_SQL = _active_users_report_sql("corrected")
+
+
 def reference_queries() -> dict[str, str]:
     """Reference SQL per query name, for the queries whose result SQL can state."""
     out = {
@@ -612,5 +659,7 @@ def reference_queries() -> dict[str, str]:
         "engagement_trend": ENGAGEMENT_TREND_SQL,
         "activity_segment_evolution": ACTIVITY_SEGMENT_EVOLUTION_SQL,
         "streaming_daily_volume": streaming_reference_sql.DAILY_VOLUME_SQL,
+        "active_users_report": ACTIVE_USERS_REPORT_SQL,
+        "active_users_report_corrected": ACTIVE_USERS_REPORT_CORRECTED_SQL,
     }
     return out

@@ -120,6 +120,8 @@ REPORT_SQL = {
     "active_inactive_split": reference_sql.ACTIVE_INACTIVE_SPLIT_SQL,
     "engagement_trend": reference_sql.ENGAGEMENT_TREND_SQL,
     "activity_segment_evolution": reference_sql.ACTIVITY_SEGMENT_EVOLUTION_SQL,
+    "active_users_report": reference_sql.ACTIVE_USERS_REPORT_SQL,
+    "active_users_report_corrected": reference_sql.ACTIVE_USERS_REPORT_CORRECTED_SQL,
 }
 
 
