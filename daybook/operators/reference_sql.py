@@ -620,6 +620,36 @@ ACTIVE_USERS_REPORT_SQL = _active_users_report_sql("as_written")
 ACTIVE_USERS_REPORT_CORRECTED_SQL = _active_users_report_sql("corrected")
 
 
+LIFECYCLE_PHASE_BREAKDOWN_SQL = ("""
+SELECT CASE WHEN is_first_transaction THEN 'ACTIVATION'
+            WHEN days_since_account_created <= 30 THEN 'ONBOARDING'
+            WHEN days_since_account_created <= 90 THEN 'GROWTH' ELSE 'MATURE' END
+         AS lifecycle_phase,
+       count(*) AS fact_rows, count(*) * 100.0 / sum(count(*)) OVER () AS share,
+       avg(transactions_num_7d_rolling) AS avg_transactions_7d
+FROM (""" + fact_sql("corrected") + ") f GROUP BY 1")
+
+STATUS_SEMANTICS_DIFF_SQL = with_snapshot("""
+SELECT metric_date, account_id_hashed, status_as_written, status_corrected,
+       closures_as_written, closures_corrected, reopenings_as_written, reopenings_corrected
+FROM snap
+WHERE status_as_written <> status_corrected OR closures_as_written <> closures_corrected
+   OR reopenings_as_written <> reopenings_corrected""", "corrected")
+
+USER_DAILY_ACTIVITY_SQL = with_snapshot("""
+SELECT metric_date, user_id_hashed, count(*) AS accounts,
+       count(*) FILTER (WHERE current_status = 'OPEN') AS open_accounts,
+       count(*) FILTER (WHERE current_status = 'OPEN' AND transactions_last_7d > 0)
+         AS active_open_accounts,
+       CAST(coalesce(sum(transactions_last_7d) FILTER (WHERE current_status = 'OPEN'), 0)
+            AS BIGINT) AS open_transactions_7d,
+       CAST(coalesce(sum(transactions_last_30d) FILTER (WHERE current_status = 'OPEN'), 0)
+            AS BIGINT) AS open_transactions_30d,
+       count(*) FILTER (WHERE current_status = 'OPEN' AND transactions_last_7d > 0) > 0
+         AS is_active_7d
+FROM s GROUP BY metric_date, user_id_hashed""", "corrected")
+
+
 def reference_queries() -> dict[str, str]:
     """Reference SQL per query name, for the queries whose result SQL can state."""
     out = {
@@ -661,5 +691,8 @@ def reference_queries() -> dict[str, str]:
         "streaming_daily_volume": streaming_reference_sql.DAILY_VOLUME_SQL,
         "active_users_report": ACTIVE_USERS_REPORT_SQL,
         "active_users_report_corrected": ACTIVE_USERS_REPORT_CORRECTED_SQL,
+        "lifecycle_phase_breakdown": LIFECYCLE_PHASE_BREAKDOWN_SQL,
+        "status_semantics_diff": STATUS_SEMANTICS_DIFF_SQL,
+        "user_daily_activity": USER_DAILY_ACTIVITY_SQL,
     }
     return out

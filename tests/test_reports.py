@@ -122,6 +122,9 @@ REPORT_SQL = {
     "activity_segment_evolution": reference_sql.ACTIVITY_SEGMENT_EVOLUTION_SQL,
     "active_users_report": reference_sql.ACTIVE_USERS_REPORT_SQL,
     "active_users_report_corrected": reference_sql.ACTIVE_USERS_REPORT_CORRECTED_SQL,
+    "lifecycle_phase_breakdown": reference_sql.LIFECYCLE_PHASE_BREAKDOWN_SQL,
+    "status_semantics_diff": reference_sql.STATUS_SEMANTICS_DIFF_SQL,
+    "user_daily_activity": reference_sql.USER_DAILY_ACTIVITY_SQL,
 }
 
 
