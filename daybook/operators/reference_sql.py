@@ -11,6 +11,7 @@ the columns of both semantics side by side.
 
 from __future__ import annotations
 
+from daybook.sources import quality
 from daybook.streaming import reference_sql as streaming_reference_sql
 
 SNAPSHOT_CTES = """
@@ -694,5 +695,6 @@ def reference_queries() -> dict[str, str]:
         "lifecycle_phase_breakdown": LIFECYCLE_PHASE_BREAKDOWN_SQL,
         "status_semantics_diff": STATUS_SEMANTICS_DIFF_SQL,
         "user_daily_activity": USER_DAILY_ACTIVITY_SQL,
+        "source_quality_report": quality.SOURCE_QUALITY_REPORT_SQL,
     }
     return out

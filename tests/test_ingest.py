@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
+import frames
 from built_rows import write_tables
-from daybook.sources import ingest
+from daybook import jobs
+from daybook.sources import ingest, quality
 from daybook.sources.raw import read_sources
 
 
@@ -37,3 +41,20 @@ def test_quarantine_holds_every_rejected_row(raw):
     rejected = ingest.quarantine(raw).groupBy("source_table").count().collect()
     counts = {r.source_table: r["count"] for r in rejected}
     assert counts == {"account_created": 5, "account_closed": 2, "account_transactions": 3}
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_source_quality_report_matches_reference_sql(spark, data_root, scale):
+    folder = os.path.join(data_root, scale)
+    got = jobs.source_quality_report(spark, folder).toPandas()
+    frames.assert_same_rows(got, frames.duckdb_result(quality.SOURCE_QUALITY_REPORT_SQL, folder))
+
+
+def test_source_quality_report_on_built_rows(spark, tmp_path_factory):
+    folder = write_tables(spark, str(tmp_path_factory.mktemp("quality")))
+    got = jobs.source_quality_report(spark, folder).toPandas()
+    frames.assert_same_rows(got, frames.duckdb_result(quality.SOURCE_QUALITY_REPORT_SQL, folder))
+    counts = {(r.source_table, r.check): r.row_count for r in got.itertuples()}
+    assert counts[("account_created", "conflicting_account")] == 2
+    assert counts[("account_closed", "repeated_row")] == 1
+    assert counts[("account_transactions", "multi_row_day")] == 4
