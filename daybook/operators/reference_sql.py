@@ -651,6 +651,39 @@ SELECT metric_date, user_id_hashed, count(*) AS accounts,
 FROM s GROUP BY metric_date, user_id_hashed""", "corrected")
 
 
+TOP_SEGMENTS_SQL = ("""
+WITH latest AS (
+  SELECT * FROM (""" + fact_sql("corrected", "2020-08-06", "2020-08-12") + """) f
+  QUALIFY row_number() OVER (PARTITION BY account_id_hashed ORDER BY trans_date DESC) = 1
+),
+labelled AS (
+  SELECT transactions_num_7d_rolling AS v,
+    CASE WHEN transactions_num_7d_rolling >= 20 THEN 'VERY_HIGH'
+         WHEN transactions_num_7d_rolling >= 10 THEN 'HIGH'
+         WHEN transactions_num_7d_rolling >= 5 THEN 'MEDIUM'
+         WHEN transactions_num_7d_rolling >= 1 THEN 'LOW' ELSE 'NONE' END AS velocity,
+    CASE WHEN is_first_transaction THEN 'ACTIVATION'
+         WHEN days_since_account_created <= 30 THEN 'ONBOARDING'
+         WHEN days_since_account_created <= 90 THEN 'GROWTH' ELSE 'MATURE' END AS phase,
+    account_type
+  FROM latest
+),
+segments AS (
+  SELECT 'VELOCITY' AS segment_kind, velocity AS segment_value, v FROM labelled
+  UNION ALL SELECT 'PHASE', phase, v FROM labelled
+  UNION ALL SELECT 'PHASE_TYPE', phase || ' / ' || account_type, v FROM labelled
+),
+totals AS (
+  SELECT segment_kind, segment_value, count(*) AS accounts,
+         CAST(sum(v) AS BIGINT) AS volume_7d, sum(v) * 1.0 / count(*) AS avg_7d
+  FROM segments GROUP BY 1, 2
+)
+SELECT CAST(row_number() OVER (ORDER BY volume_7d DESC, segment_kind, segment_value) AS INTEGER)
+         AS rank, segment_kind, segment_value, accounts, volume_7d, avg_7d
+FROM totals
+QUALIFY rank <= 3""")
+
+
 def reference_queries() -> dict[str, str]:
     """Reference SQL per query name, for the queries whose result SQL can state."""
     out = {
@@ -696,5 +729,6 @@ def reference_queries() -> dict[str, str]:
         "status_semantics_diff": STATUS_SEMANTICS_DIFF_SQL,
         "user_daily_activity": USER_DAILY_ACTIVITY_SQL,
         "source_quality_report": quality.SOURCE_QUALITY_REPORT_SQL,
+        "top_segments": TOP_SEGMENTS_SQL,
     }
     return out

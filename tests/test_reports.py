@@ -125,6 +125,7 @@ REPORT_SQL = {
     "lifecycle_phase_breakdown": reference_sql.LIFECYCLE_PHASE_BREAKDOWN_SQL,
     "status_semantics_diff": reference_sql.STATUS_SEMANTICS_DIFF_SQL,
     "user_daily_activity": reference_sql.USER_DAILY_ACTIVITY_SQL,
+    "top_segments": reference_sql.TOP_SEGMENTS_SQL,
 }
 
 
