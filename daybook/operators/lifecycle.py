@@ -55,3 +55,53 @@ def account_status_history(clean: CleanSources) -> DataFrame:
         F.col("ts").alias("valid_from"),
         F.lead("ts").over(periods).alias("valid_to"),
     )
+
+
+# Reference SQL (DuckDB dialect) for the status history, a test aid: the status is evaluated
+# at the opening time and at every later event time, and the periods are the runs of equal
+# status between those instants.
+ACCOUNT_STATUS_HISTORY_SQL = """
+WITH keyed AS (
+  SELECT * FROM account_created
+  WHERE account_id_hashed IS NOT NULL AND user_id_hashed IS NOT NULL AND created_ts IS NOT NULL
+),
+distinct_rows AS (SELECT DISTINCT account_id_hashed, user_id_hashed, account_type, created_ts FROM keyed),
+accepted AS (
+  SELECT * FROM distinct_rows
+  WHERE account_id_hashed IN (SELECT account_id_hashed FROM distinct_rows GROUP BY 1 HAVING count(*) = 1)
+),
+cl AS (SELECT DISTINCT account_id_hashed, closed_ts AS ts FROM account_closed
+       WHERE account_id_hashed IS NOT NULL AND closed_ts IS NOT NULL),
+ro AS (SELECT DISTINCT account_id_hashed, reopened_ts AS ts FROM account_reopened
+       WHERE account_id_hashed IS NOT NULL AND reopened_ts IS NOT NULL),
+points AS (
+  SELECT account_id_hashed, created_ts AS t FROM accepted
+  UNION
+  SELECT e.account_id_hashed, e.ts FROM (SELECT * FROM cl UNION ALL SELECT * FROM ro) e
+  JOIN accepted a USING (account_id_hashed) WHERE e.ts > a.created_ts
+),
+latest AS (
+  SELECT p.account_id_hashed, p.t,
+         (SELECT max(c.ts) FROM cl c WHERE c.account_id_hashed = p.account_id_hashed AND c.ts <= p.t)
+           AS lc
+  FROM points p
+),
+status AS (
+  SELECT account_id_hashed, t,
+         CASE WHEN lc IS NOT NULL AND NOT EXISTS (
+                SELECT 1 FROM ro r WHERE r.account_id_hashed = l.account_id_hashed
+                  AND r.ts > l.lc AND r.ts <= l.t)
+              THEN 'CLOSED' ELSE 'OPEN' END AS status
+  FROM latest l
+),
+changes AS (
+  SELECT *, lag(status) OVER (PARTITION BY account_id_hashed ORDER BY t) AS previous FROM status
+)
+SELECT c.account_id_hashed, a.user_id_hashed,
+       CAST(row_number() OVER (PARTITION BY c.account_id_hashed ORDER BY c.t) AS INTEGER)
+         AS period_number,
+       c.status, c.t AS valid_from,
+       lead(c.t) OVER (PARTITION BY c.account_id_hashed ORDER BY c.t) AS valid_to
+FROM changes c JOIN accepted a USING (account_id_hashed)
+WHERE c.previous IS NULL OR c.previous <> c.status
+"""

@@ -11,6 +11,7 @@ the columns of both semantics side by side.
 
 from __future__ import annotations
 
+from daybook.operators import lifecycle
 from daybook.sources import quality
 from daybook.streaming import reference_sql as streaming_reference_sql
 
@@ -730,5 +731,6 @@ def reference_queries() -> dict[str, str]:
         "user_daily_activity": USER_DAILY_ACTIVITY_SQL,
         "source_quality_report": quality.SOURCE_QUALITY_REPORT_SQL,
         "top_segments": TOP_SEGMENTS_SQL,
+        "account_status_history": lifecycle.ACCOUNT_STATUS_HISTORY_SQL,
     }
     return out

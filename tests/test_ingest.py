@@ -1,4 +1,4 @@
-"""Ingest rules on hand-built rows: what is kept, collapsed and set aside."""
+"""Ingest rules, the data-quality report and the status history on built and given rows."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ import pytest
 import frames
 from built_rows import write_tables
 from daybook import jobs
+from daybook.operators import lifecycle
 from daybook.sources import ingest, quality
 from daybook.sources.raw import read_sources
 
@@ -58,3 +59,11 @@ def test_source_quality_report_on_built_rows(spark, tmp_path_factory):
     assert counts[("account_created", "conflicting_account")] == 2
     assert counts[("account_closed", "repeated_row")] == 1
     assert counts[("account_transactions", "multi_row_day")] == 4
+
+
+def test_status_history_on_built_rows(spark, tmp_path_factory):
+    folder = write_tables(spark, str(tmp_path_factory.mktemp("history")))
+    got = jobs.account_status_history(spark, folder).toPandas()
+    frames.assert_same_rows(got, frames.duckdb_result(lifecycle.ACCOUNT_STATUS_HISTORY_SQL, folder))
+    acc1 = got[got.account_id_hashed == "acc-1"].sort_values("period_number")
+    assert list(acc1.status) == ["OPEN", "CLOSED", "OPEN", "CLOSED"]

@@ -126,6 +126,7 @@ REPORT_SQL = {
     "status_semantics_diff": reference_sql.STATUS_SEMANTICS_DIFF_SQL,
     "user_daily_activity": reference_sql.USER_DAILY_ACTIVITY_SQL,
     "top_segments": reference_sql.TOP_SEGMENTS_SQL,
+    "account_status_history": reference_sql.lifecycle.ACCOUNT_STATUS_HISTORY_SQL,
 }
 
 
