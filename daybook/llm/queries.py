@@ -12,11 +12,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.llm import (decontamination, exact_duplicates, language, near_duplicates,
-                         repeated_passages, sentencepiece_codec, token_files)
+from daybook.llm import (decontamination, exact_duplicates, language, line_templates,
+                         near_duplicates, repeated_passages, resampling, sentencepiece_codec,
+                         token_files, url_filter)
 from daybook.llm.shared import new_folder
 
 END_OF_DOCUMENT = 2
+TARGET_TEXTS = 20_000
+URL_RULES = {"net/": url_filter.BLOCK, "example.net/en/": url_filter.ALLOW,
+             "example.com/de/": url_filter.BLOCK, "org/fr/": url_filter.ALLOW}
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -77,3 +81,36 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
 def exact_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """For every document, which document with an equal text stays."""
     return exact_duplicates.exact_duplicates(table(spark, source_dir, "documents"))
+
+
+def template_line_removal(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document without lines that fill in a template found across documents."""
+    return line_templates.drop_template_lines(table(spark, source_dir, "documents"))
+
+
+def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Allow or block every page's URL.
+
+    A page's URL ends in the number of the document it shows, so a URL is
+    labelled as unwanted where that document is of low quality or toxic.
+    """
+    pages, labels = table(spark, source_dir, "pages"), table(spark, source_dir, "labels")
+    shown = F.expr("try_cast(regexp_extract(url, '/([0-9]+)[^/]*/?$', 1) AS bigint)")
+    labelled = pages.select("url", shown.alias("doc_id")).join(labels, "doc_id").select(
+        "url", ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("blocked"))
+    return url_filter.judge(pages, URL_RULES, labelled)
+
+
+def quality_resample(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Draw the documents that resemble good ones.
+
+    Good are documents labelled as of high quality and not toxic; at most
+    TARGET_TEXTS of them, picked by a hash of their ids, make the target.  The
+    share to draw is that of good documents among the labelled ones.
+    """
+    docs, labels = table(spark, source_dir, "documents"), table(spark, source_dir, "labels")
+    good = (F.col("quality") == 1) & (F.col("toxic") == 0)
+    share = labels.agg(F.avg(good.cast("double"))).first()[0] or 0.0
+    picked = labels.where(good).orderBy(F.xxhash64("doc_id"), "doc_id").limit(TARGET_TEXTS).select("doc_id")
+    target = docs.join(F.broadcast(picked), "doc_id", "left_semi").select("text")
+    return resampling.resample(docs, target, share)

@@ -19,10 +19,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daybook.llm.word_ids import WordIds
+
 MARK = "▁"
 UNIGRAM, BPE = 1, 2
-NORMAL, UNKNOWN, USER_DEFINED = 1, 2, 4
-CACHED_PIECES = 300_000
+NORMAL, UNKNOWN, USER_DEFINED, BYTE = 1, 2, 4, 6
 ROWS_AT_ONCE = 256
 
 
@@ -97,9 +98,8 @@ def merges(pieces: list[tuple[str, float, int]]) -> list[tuple[str, str]]:
 class Codec:
     """Encode and decode whole texts with the ``tokenizers`` library.
 
-    Spaces end pieces: unless some piece of the vocabulary holds a marker after
-    another character, a word with the spaces before it is encoded the same
-    way wherever it stands, so each one is encoded once and then remembered.
+    Unless some piece of the vocabulary holds a marker after another character,
+    no piece reaches from one word into the next, and words are encoded apart.
     """
 
     def __init__(self, data: bytes):
@@ -123,9 +123,9 @@ class Codec:
         own = [AddedToken(p, normalized=False) for p, _, kind in model.pieces if kind == USER_DEFINED]
         self.backend.add_tokens(own)
         self.charsmap = normalizers.Precompiled(model.charsmap) if model.charsmap else None
-        crossing = own or any(re.search(f"[^{MARK}]{MARK}", p[0]) for p in model.pieces)
-        self.words = re.compile("(?s).+" if crossing else " *[^ ]+| +")
-        self.ids: dict[str, bytes] = {}
+        self.by_word = not own and not any(re.search(f"[^{MARK}]{MARK}", p[0]) for p in model.pieces)
+        lengths = np.array([1 if kind == BYTE else len(p.encode()) for p, _, kind in model.pieces])
+        self.words = WordIds(self._ids, lengths, np.dtype("<i4"), MARK)
         self.lossy: set[str] = set()
 
     def normalise(self, text: str) -> str:
@@ -138,28 +138,37 @@ class Codec:
             text = re.sub(" +", " ", text).strip(" ")
         return " " + text if text and self.model.dummy_prefix else text
 
-    def _learn(self, words: list[str]) -> None:
-        """Encode new words in one multithreaded call, and check that they decode."""
-        if len(self.ids) + len(words) > CACHED_PIECES:
-            self.ids.clear()
-        encoded = [e.ids for e in self.backend.encode_batch_fast(
-            [w.replace(" ", MARK) for w in words], add_special_tokens=False)]
-        for word, ids, back in zip(words, encoded, self.backend.decode_batch(encoded)):
-            self.ids[word] = np.array(ids, np.int32).tobytes()
-            if back != word:
-                self.lossy.add(word)
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        """Encode texts in one multithreaded call, and note words that don't decode to themselves."""
+        marked = [t.replace(" ", MARK) for t in texts]
+        ids = [e.ids for e in self.backend.encode_batch_fast(marked, add_special_tokens=False)]
+        for text, back in zip(marked, self.backend.decode_batch(ids, skip_special_tokens=False)):
+            if back != text.replace(MARK, " "):
+                words = re.split(f"(?<!{MARK}){MARK}", text)[1:] if self.by_word else []
+                if len(words) > 1:
+                    self._ids([MARK + w for w in words])
+                else:
+                    self.lossy.add((words or [text])[0].replace(MARK, " "))
+        return [np.array(i, np.int64) for i in ids]
 
     def encode_batch(self, texts: list[str]) -> tuple[list[np.ndarray], list[bool]]:
         """The ids of each text, and whether they decode to the normalised text again."""
-        split = [self.words.findall(self.normalise(t)) for t in texts]
-        needed = set().union(*split)
-        new = [w for w in needed if w not in self.ids]
-        if new:
-            self._learn(new)
-            if any(w not in self.ids for w in needed):  # the memory was cleared
-                self._learn([w for w in needed if w not in self.ids])
-        ids = [np.frombuffer(b"".join(map(self.ids.__getitem__, words)), np.int32) for words in split]
-        exact = [not self.lossy or self.lossy.isdisjoint(words) for words in split]
+        heads, split = [], []
+        for text in map(self.normalise, texts):
+            if not self.by_word:
+                head, words = text, []
+            elif "  " in text or text.endswith(" "):
+                head, *words = re.split("(?<! )(?= )", text)
+                words = [w[1:] for w in words]
+            else:
+                head, *words = text.split(" ")
+            heads.append(head)
+            split.append(words)
+        first = self._ids(heads) if any(heads) else [np.zeros(0, np.int64)] * len(texts)
+        ids = [np.concatenate([a.astype(np.int32), np.frombuffer(b, np.int32)])
+               for a, b in zip(first, self.words.of(split))]
+        exact = [not self.lossy or (head not in self.lossy and self.lossy.isdisjoint(words))
+                 for head, words in zip(heads, split)]
         return ids, exact
 
     def decode_batch(self, ids: list) -> list[str]:

@@ -29,12 +29,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.llm.elias_fano import EliasFano, encode
+from daybook.llm.word_ids import WordIds
 
 MAGIC = b"TOKSHARD"
 FOOTER = np.dtype([("width", "<u8"), ("tokens", "<u8"), ("docs", "<u8"), ("without_id", "<u8"),
                    ("least_id", "<i8"), ("bounds_at", "<u8"), ("ids_at", "<u8"), ("magic", "S8")])
 MANIFEST = "shard int, path string, docs long, tokens long"
-CACHED_WORDS = 1_000_000
 ROWS_AT_ONCE = 256
 READ_TOKENS = 1 << 22
 
@@ -44,8 +44,8 @@ def open_store(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub("^file:/+", "file:///", path))
 
 
-class WordEncoder:
-    """Encode whole texts, remembering the ids of words seen before.
+class TextEncoder:
+    """Encode whole texts to ids of a fixed width.
 
     A byte-level tokenizer starts a new piece at any space before a word, so
     the words of a text can be encoded apart.  That holds for tokenizers that
@@ -62,46 +62,42 @@ class WordEncoder:
         self.by_word = (split.get("type") == "ByteLevel" and split.get("use_regex", True)
                         and not split.get("add_prefix_space") and not spec.get("normalizer"))
         self.added = [t["content"] for t in spec.get("added_tokens", [])]
-        size = self.tokenizer.get_vocab_size()
+        vocab = self.tokenizer.get_vocab()
+        size = max(vocab.values()) + 1
         self.dtype = np.dtype("<u2" if size <= 1 << 16 else "<u4")
-        self.words: dict[str, bytes] = {}
+        lengths = np.zeros(size, np.int64)  # a byte-level token has a character for each byte
+        lengths[list(vocab.values())] = list(map(len, vocab))
+        self.words = WordIds(self._ids, lengths, self.dtype)
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, self.dtype).tobytes()
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, np.int64)
                 for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode_batch(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian bytes."""
-        if not self.by_word:
-            return self._encode(texts)
-        split = []
+        heads, split = [], []
         for text in texts:
-            if any(token in text for token in self.added):
-                split.append(None)
+            if not self.by_word or any(token in text for token in self.added):
+                head, words = text, []
             elif re.search(r" (?:\s|$)", text):
-                split.append(re.split(r"(?= \S)", text))
+                head, *words = re.split(r"(?= \S)", text)
+                words = [w[1:] for w in words]
             else:
-                first, *rest = text.split(" ")
-                split.append([first, *[" " + word for word in rest]])
-        needed = set().union(*filter(None, split))
-        new = [w for w in needed if w not in self.words]
-        if len(self.words) + len(new) > CACHED_WORDS:
-            self.words.clear()
-            new = list(needed)
-        self.words.update(zip(new, self._encode(new)))
-        whole = iter(self._encode([t for t, words in zip(texts, split) if words is None]))
-        return [next(whole) if words is None else b"".join(map(self.words.__getitem__, words))
-                for words in split]
+                head, *words = text.split(" ")
+            heads.append(head)
+            split.append(words)
+        return [ids.astype(self.dtype).tobytes() + rest
+                for ids, rest in zip(self._ids(heads), self.words.of(split))]
 
 
-_encoders: dict[int, WordEncoder] = {}
+_encoders: dict[int, TextEncoder] = {}
 
 
-def _encoder(tokenizer_json: str) -> WordEncoder:
+def _encoder(tokenizer_json: str) -> TextEncoder:
     """One encoder for each tokenizer and worker process."""
     key = zlib.crc32(tokenizer_json.encode())
     if key not in _encoders:
-        _encoders[key] = WordEncoder(tokenizer_json)
+        _encoders[key] = TextEncoder(tokenizer_json)
     return _encoders[key]
 
 
