@@ -165,9 +165,10 @@ def repeated_windows(docs: DataFrame, window: int, k: int) -> DataFrame:
     ``docs`` has the columns doc_id and text.
     """
     paths = stored(docs.mapInArrow(_paths(window, k), PATHS), "paths")
-    edges = paths.groupBy("edge").agg(
+    # Stored, so that Spark can split the join where very many texts share an edge.
+    edges = stored(paths.groupBy("edge").agg(
         F.min("doc_id").alias("least"), F.max("doc_id").alias("most"),
-        (F.min("path") != F.max("path")).alias("branches")).where("least < most")
+        (F.min("path") != F.max("path")).alias("branches")).where("least < most"), "shared_edges")
     shared = stored(paths.join(edges, "edge").select("doc_id", "first", "n", "least", "branches"),
                     "shared_paths")
     straight = shared.where(~F.col("branches") & (F.col("doc_id") > F.col("least")))
@@ -176,8 +177,8 @@ def repeated_windows(docs: DataFrame, window: int, k: int) -> DataFrame:
         F.collect_list(F.struct("first", "n")).alias("runs"))
     windows = stored(docs.join(parting, "doc_id").select("doc_id", "text", "runs")
                      .mapInArrow(_windows(window), WINDOWS), "windows")
-    least = windows.groupBy("h1", "h2").agg(
-        F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most")
+    least = stored(windows.groupBy("h1", "h2").agg(
+        F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most"), "shared_windows")
     parted = (windows.join(least, ["h1", "h2"]).where("doc_id > least")
               .select("doc_id", F.col("at").alias("first"), F.lit(1).alias("n")))
     return straight.select("doc_id", "first", "n").unionByName(parted)
