@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from daybook.llm.shared import new_folder, stored
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+# An open store holds some MB of disk; with a few large batches, stores need not stay open.
+STREAM_CONF = {"spark.sql.streaming.stateStore.providerClass": ROCKSDB,
+               "spark.sql.streaming.stateStore.unloadOnCommit": "true"}
 ARRIVAL = "digest binary, doc_id long, file string"
 
 
@@ -41,13 +43,15 @@ def first_seen(spark, arrivals: str) -> DataFrame:
     def emit(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{emitted}/batch={batch_id}")
 
-    before = spark.conf.get(PROVIDER)
-    spark.conf.set(PROVIDER, ROCKSDB)
+    before = {key: spark.conf.get(key) for key in STREAM_CONF}
+    for key, value in STREAM_CONF.items():
+        spark.conf.set(key, value)
     try:
         query = (seen.writeStream.outputMode("update").foreachBatch(emit)
                  .option("checkpointLocation", state).trigger(availableNow=True).start())
     finally:
-        spark.conf.set(PROVIDER, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
     query.awaitTermination()
     schema = ("digest binary, first struct<missing: boolean, doc_id: long, file: string>, "
               "group_size long, batch int")
