@@ -121,7 +121,8 @@ def drop_template_lines(docs: DataFrame, min_docs: int = 10, depth: int = 3, min
     busy = stored(busy.select("leaf"), "busy_leaves")
     places = stored(leaves.join(busy, "leaf").groupBy("doc_id").agg(
         F.collect_list("place").alias("places")), "busy_places")
-    lines = stored(named.join(places, "doc_id").select("doc_id", "text", "places").mapInArrow(
+    # What has a row for many a document is merged with the texts at every size, never broadcast.
+    lines = stored(named.join(places.hint("merge"), "doc_id").select("doc_id", "text", "places").mapInArrow(
         _lines(depth), "doc_id long, place int, leaf long, line string"), "busy_lines")
 
     found = lines.join(stored(templates(lines, min_docs, min_fixed), "line_templates"), ["leaf", "line"])
@@ -131,5 +132,5 @@ def drop_template_lines(docs: DataFrame, min_docs: int = 10, depth: int = 3, min
     dropped = found.join(stored(recurring.drop("docs"), "recurring_templates"), ["leaf", "template"]).where(
         "doc_id > first").groupBy("doc_id").agg(F.collect_list("place").alias("places"))
     dropped = stored(dropped, "dropped_lines")
-    return texts.join(dropped, "doc_id", "left").select("doc_id", "text", "places").mapInArrow(
+    return texts.join(dropped.hint("merge"), "doc_id", "left").select("doc_id", "text", "places").mapInArrow(
         _cut, "doc_id long, n_lines long, n_dropped long, text string")
