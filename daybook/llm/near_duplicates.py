@@ -105,8 +105,8 @@ def allocate(costs: list[list[float]], max_bits: int) -> tuple[float, list[int]]
 def plan_probes(fps: DataFrame, max_bits: int) -> list[tuple[list[int], int]]:
     """The parts to look up, each with its threshold, at the least expected cost."""
     both = bit_counts(fps)
-    n = fps.count()
-    share = np.diag(both) / max(n, 1)
+    n = max(fps.count(), 1)  # so that lookups cost something for an empty table, too
+    share = np.diag(both) / n
     splits = [correlated_parts(both, n, k) for k in SPLITS]
     parts = [p for split in splits for p in split]
     keyed = fps.select(F.explode(F.array(*[
