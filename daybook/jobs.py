@@ -39,16 +39,27 @@ def snapshot_frame(spark: SparkSession, source_dir: str, start=DEFAULT_START, en
     return snapshot.account_snapshots(load_clean(spark, source_dir), start, end, semantics)
 
 
+def _load(spark, source_dir, table, start, end, semantics, store_dir) -> DataFrame:
+    """Check and store one warehouse table for the range, and return the rows read back.
+
+    Each load has a store of its own unless ``store_dir`` names one.
+    """
+    house = warehouse.Warehouse(_store_root(spark, store_dir, f"load_{table}", source_dir), semantics)
+    return warehouse.load_table(spark, load_clean(spark, source_dir), house, table, start, end)
+
+
 def account_snapshot_backfill(spark: SparkSession, source_dir: str, start=DEFAULT_START,
-                              end=DEFAULT_END) -> DataFrame:
+                              end=DEFAULT_END,
+                              store_dir: str | None = None) -> DataFrame:
     """Daily account snapshot as the warehouse SQL computes it."""
-    return snapshot_frame(spark, source_dir, start, end, AS_WRITTEN)
+    return _load(spark, source_dir, "dim_accounts", start, end, AS_WRITTEN, store_dir)
 
 
 def account_snapshot_backfill_corrected(spark: SparkSession, source_dir: str,
-                                        start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+                                        start=DEFAULT_START, end=DEFAULT_END,
+                                        store_dir: str | None = None) -> DataFrame:
     """Daily account snapshot with the documented intent."""
-    return snapshot_frame(spark, source_dir, start, end, CORRECTED)
+    return _load(spark, source_dir, "dim_accounts", start, end, CORRECTED, store_dir)
 
 
 def _metrics(spark, source_dir, start, end, semantics) -> DataFrame:
@@ -57,15 +68,17 @@ def _metrics(spark, source_dir, start, end, semantics) -> DataFrame:
 
 
 def account_metrics_daily_load(spark: SparkSession, source_dir: str, start=DEFAULT_START,
-                               end=DEFAULT_END) -> DataFrame:
+                               end=DEFAULT_END,
+                               store_dir: str | None = None) -> DataFrame:
     """Daily account metrics from the as-written snapshot."""
-    return _metrics(spark, source_dir, start, end, AS_WRITTEN)
+    return _load(spark, source_dir, "dim_account_metrics_daily", start, end, AS_WRITTEN, store_dir)
 
 
 def account_metrics_daily_load_corrected(spark: SparkSession, source_dir: str,
-                                         start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+                                         start=DEFAULT_START, end=DEFAULT_END,
+                                         store_dir: str | None = None) -> DataFrame:
     """Daily account metrics from the corrected snapshot."""
-    return _metrics(spark, source_dir, start, end, CORRECTED)
+    return _load(spark, source_dir, "dim_account_metrics_daily", start, end, CORRECTED, store_dir)
 
 
 def kpi_frame(spark: SparkSession, source_dir: str, start=DEFAULT_START, end=DEFAULT_END,
@@ -75,15 +88,17 @@ def kpi_frame(spark: SparkSession, source_dir: str, start=DEFAULT_START, end=DEF
 
 
 def active_users_7d_load(spark: SparkSession, source_dir: str, start=DEFAULT_START,
-                         end=DEFAULT_END) -> DataFrame:
+                         end=DEFAULT_END,
+                         store_dir: str | None = None) -> DataFrame:
     """Daily 7-day active users KPI, as the warehouse SQL computes it."""
-    return kpi_frame(spark, source_dir, start, end, AS_WRITTEN)
+    return _load(spark, source_dir, "fact_7d_active_users", start, end, AS_WRITTEN, store_dir)
 
 
 def active_users_7d_load_corrected(spark: SparkSession, source_dir: str, start=DEFAULT_START,
-                                   end=DEFAULT_END) -> DataFrame:
+                                   end=DEFAULT_END,
+                                   store_dir: str | None = None) -> DataFrame:
     """Daily 7-day active users KPI with each user's volume counted once."""
-    return kpi_frame(spark, source_dir, start, end, CORRECTED)
+    return _load(spark, source_dir, "fact_7d_active_users", start, end, CORRECTED, store_dir)
 
 
 def fact_frame(spark: SparkSession, source_dir: str, start=DEFAULT_START, end=DEFAULT_END,
@@ -94,15 +109,17 @@ def fact_frame(spark: SparkSession, source_dir: str, start=DEFAULT_START, end=DE
 
 
 def transaction_fact_load(spark: SparkSession, source_dir: str, start=DEFAULT_START,
-                          end=DEFAULT_END) -> DataFrame:
+                          end=DEFAULT_END,
+                          store_dir: str | None = None) -> DataFrame:
     """Transaction fact, as the warehouse SQL computes it (recency always 0)."""
-    return fact_frame(spark, source_dir, start, end, AS_WRITTEN)
+    return _load(spark, source_dir, "fact_account_trans_daily", start, end, AS_WRITTEN, store_dir)
 
 
 def transaction_fact_load_corrected(spark: SparkSession, source_dir: str, start=DEFAULT_START,
-                                    end=DEFAULT_END) -> DataFrame:
+                                    end=DEFAULT_END,
+                                    store_dir: str | None = None) -> DataFrame:
     """Transaction fact with real days since the previous transaction day."""
-    return fact_frame(spark, source_dir, start, end, CORRECTED)
+    return _load(spark, source_dir, "fact_account_trans_daily", start, end, CORRECTED, store_dir)
 
 
 # --- views and sample queries ------------------------------------------------------------
@@ -434,12 +451,16 @@ def warehouse_validation(spark: SparkSession, source_dir: str, start=DEFAULT_STA
 
 
 def fact_source_reconciliation(spark: SparkSession, source_dir: str, start=DEFAULT_START,
-                               end=DEFAULT_END) -> DataFrame:
-    """Positive source rows against the transaction fact per day, drops by reason."""
+                               end=DEFAULT_END, store_dir: str | None = None) -> DataFrame:
+    """Positive source rows against the stored transaction fact per day, drops by reason.
+
+    Dates that are not stored yet are loaded first; stored ones are read as they are.
+    """
     raw = read_sources(spark, source_dir)
     clean = clean_sources(raw)
-    snap = snapshot.account_snapshots(clean, start, end, AS_WRITTEN)
-    fact_rows = fact.transaction_fact(clean.transactions, snap, start, end, AS_WRITTEN)
+    house = _warehouse(spark, store_dir, AS_WRITTEN, source_dir)
+    warehouse.resume_backfill(spark, clean, house, start, end)
+    fact_rows = house.read(spark, "fact_account_trans_daily", start, end)
     return warehouse.reconcile_fact(spark, clean, raw.transactions, fact_rows, start, end)
 
 

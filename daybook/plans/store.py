@@ -65,9 +65,10 @@ def table_schema(df: DataFrame, partition_column: str) -> T.StructType:
 
 def write_dates(spark: SparkSession, df: DataFrame, path: str, partition_column: str,
                 dates, required: list[str], table: str,
-                add_load_timestamp: bool = True) -> dict:
+                add_load_timestamp: bool = True, full_refresh: bool = False) -> dict:
     """Replace the stored partitions of ``dates`` with the rows of ``df``.
 
+    With ``full_refresh`` all other partitions go as well.
     Returns the number of rows written per requested date.  Files inside a
     partition are sorted by the remaining key columns' order in ``df``.
     """
@@ -81,7 +82,7 @@ def write_dates(spark: SparkSession, df: DataFrame, path: str, partition_column:
         F.count_if(F.col(partition_column) == F.lit(d)).alias(d.isoformat()) for d in dates])
     ordered = observed.select(*[c for c in observed.columns if c != partition_column],
                               partition_column).sortWithinPartitions(partition_column)
-    (ordered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (ordered.write.mode("overwrite").option("partitionOverwriteMode", "static" if full_refresh else "dynamic")
      .partitionBy(partition_column).parquet(path))
     written = {as_date(k): int(v) for k, v in counts.get.items()}
     empty = [d for d in dates if written.get(d, 0) == 0]

@@ -30,7 +30,8 @@ PROGRESS_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
     T.StructField("partition_date", T.DateType()),
     T.StructField("semantics", T.StringType()),
-    T.StructField("finished_at", T.TimestampType()),
+    T.StructField("done", T.BooleanType()),
+    T.StructField("logged_at", T.TimestampType()),
 ])
 
 _BASE_SCHEMAS = {
@@ -72,20 +73,21 @@ class Warehouse:
                                 schemas.PARTITION_COLUMN[table], start, end)
 
 
-def _record_progress(spark: SparkSession, warehouse: Warehouse, table: str, dates) -> None:
-    rows = [(table, d, warehouse.semantics) for d in dates]
-    (spark.createDataFrame(rows, "table_name string, partition_date date, semantics string")
-     .withColumn("finished_at", F.current_timestamp())
+def _record_progress(spark: SparkSession, warehouse: Warehouse, tables, dates, done=True) -> None:
+    rows = [(table, d, warehouse.semantics, done) for table in tables for d in dates]
+    (spark.createDataFrame(rows, "table_name string, partition_date date, semantics string, done boolean")
+     .withColumn("logged_at", F.current_timestamp())
      .write.mode("append").parquet(warehouse.progress_path))
 
 
 def finished_dates(spark: SparkSession, warehouse: Warehouse) -> dict[str, set]:
-    """Dates each table finished, from the progress log (a few rows per date)."""
+    """Dates whose last load each table finished, from the progress log (a few rows per date)."""
     if not store.path_exists(spark, warehouse.progress_path):
         return {t: set() for t in TABLES}
     log = (spark.read.schema(PROGRESS_SCHEMA).parquet(warehouse.progress_path)
            .where(F.col("semantics") == warehouse.semantics)
-           .select("table_name", "partition_date").distinct().collect())
+           .groupBy("table_name", "partition_date").agg(F.max_by("done", "logged_at").alias("done"))
+           .where("done").collect())
     out = {t: set() for t in TABLES}
     for row in log:
         out.setdefault(row.table_name, set()).add(row.partition_date)
@@ -94,22 +96,31 @@ def finished_dates(spark: SparkSession, warehouse: Warehouse) -> dict[str, set]:
 
 def load_snapshot(spark: SparkSession, clean: CleanSources, warehouse: Warehouse, dates,
                   **partials) -> dict:
-    """Compute and store the snapshot of ``dates``; returns rows written per date."""
+    """Compute and store the snapshot of ``dates``; returns rows written per date.
+
+    All four tables count as unfinished on these dates until they are loaded
+    again, so a run that stops half-way is resumed from here.
+    """
     semantics = warehouse.semantics
     listed = report_days(days=dates)
+    _record_progress(spark, warehouse, TABLES, listed, done=False)
     contiguous = len(listed) == (listed[-1] - listed[0]).days + 1
     snap = snapshot.account_snapshots(clean, listed[0], listed[-1], semantics,
                                       days=None if contiguous else listed, **partials)
     written = store.write_dates(spark, snap, warehouse.path("dim_accounts"), "metric_date",
                                 listed, schemas.REQUIRED_COLUMNS["dim_accounts"],
                                 "dim_accounts")
-    _record_progress(spark, warehouse, "dim_accounts", listed)
+    _record_progress(spark, warehouse, ["dim_accounts"], listed)
     return written
 
 
 def load_dependents(spark: SparkSession, clean: CleanSources, warehouse: Warehouse,
-                    dates) -> None:
-    """Store metrics, KPI and fact of ``dates`` from the stored snapshot."""
+                    dates, tables=TABLES, full_refresh: bool = False) -> None:
+    """Store metrics, KPI and fact of ``dates`` from the stored snapshot.
+
+    ``tables`` limits which of them; after a ``full_refresh`` a table holds
+    these dates only.
+    """
     semantics = warehouse.semantics
     listed = report_days(days=dates)
     snap = warehouse.read(spark, "dim_accounts").where(F.col("metric_date").isin(listed))
@@ -121,11 +132,11 @@ def load_dependents(spark: SparkSession, clean: CleanSources, warehouse: Warehou
             clean.transactions, snap, listed[0], listed[-1], semantics).where(
                 F.col("trans_date").isin(listed)),
     }
-    for table, df in outputs.items():
+    for table in (t for t in outputs if t in tables):
         part = schemas.PARTITION_COLUMN[table]
-        store.write_dates(spark, df, warehouse.path(table), part, listed,
-                          schemas.REQUIRED_COLUMNS[table], table)
-        _record_progress(spark, warehouse, table, listed)
+        store.write_dates(spark, outputs[table], warehouse.path(table), part, listed,
+                          schemas.REQUIRED_COLUMNS[table], table, full_refresh=full_refresh)
+        _record_progress(spark, warehouse, [table], listed)
 
 
 def load_dates(spark: SparkSession, clean: CleanSources, warehouse: Warehouse, dates) -> None:
@@ -134,6 +145,22 @@ def load_dates(spark: SparkSession, clean: CleanSources, warehouse: Warehouse, d
     load_dependents(spark, clean, warehouse, dates)
 
 
+def load_table(spark: SparkSession, clean: CleanSources, warehouse: Warehouse, table: str, start,
+               end) -> DataFrame:
+    """Store one table for a range, from the stored snapshot, and read the range back.
+
+    The metrics table is emptied first and then holds the range only; the other
+    tables keep their other dates.
+    """
+    listed = report_days(start, end)
+    load_snapshot(spark, clean, warehouse, listed)
+    load_dependents(spark, clean, warehouse, listed, [table],
+                    full_refresh=table == "dim_account_metrics_daily")
+    columns = (snapshot.snapshot_columns(warehouse.semantics) if table == "dim_accounts"
+               else _BASE_SCHEMAS[table].names)
+    return warehouse.read(spark, table, start, end).select(*columns)
+
+
 def partition_counts(spark: SparkSession, warehouse: Warehouse, start, end) -> DataFrame:
     """Rows per stored table and partition date in ``[start, end]``, read back."""
     parts = []
@@ -183,6 +210,14 @@ def resume_backfill(spark: SparkSession, clean: CleanSources, warehouse: Warehou
     return partition_counts(spark, warehouse, start, end)
 
 
+def _reload(spark: SparkSession, clean: CleanSources, warehouse: Warehouse, dates) -> None:
+    """Load the snapshot of ``dates`` again, and those of its derived tables that are stored."""
+    load_snapshot(spark, clean, warehouse, dates)
+    derived = [t for t in TABLES if t != "dim_accounts" and store.path_exists(spark, warehouse.path(t))]
+    if derived:
+        load_dependents(spark, clean, warehouse, dates, derived)
+
+
 def reload_after_late_transactions(spark: SparkSession, clean: CleanSources,
                                    warehouse: Warehouse, late_rows: DataFrame) -> list:
     """Recompute stored snapshot dates that late transaction rows can change.
@@ -199,7 +234,7 @@ def reload_after_late_transactions(spark: SparkSession, clean: CleanSources,
     if stored.hi is None or earliest > stored.hi:
         return []
     dates = report_days(max(earliest, stored.lo), stored.hi)
-    load_snapshot(spark, clean, warehouse, dates)
+    _reload(spark, clean, warehouse, dates)
     return dates
 
 
@@ -239,7 +274,7 @@ def reload_after_late_events(spark: SparkSession, clean: CleanSources, warehouse
     changed = sorted(r.metric_date for r in
                      _snapshot_changes(stored, fresh, columns).collect())
     if changed:
-        load_snapshot(spark, clean, warehouse, changed)
+        _reload(spark, clean, warehouse, changed)
     return changed
 
 

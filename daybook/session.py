@@ -9,6 +9,8 @@ library only reads the setting; it is the caller's job to set it.
 from __future__ import annotations
 
 import posixpath
+import re
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -54,10 +56,14 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 def storage_root(spark: SparkSession, *parts: str) -> str:
     """A folder below the session's shared checkpoint folder.
 
-    Raises when the session has no ``spark.checkpoint.dir``: stored tables must
-    live on storage every executor can reach, never on one machine's disk.
+    A session on a single machine (master ``local``) gets a new folder if it has
+    none.  On a cluster that is an error: stored tables must live on storage
+    every executor can reach, never on one machine's disk.
     """
     base = checkpoint_dir(spark)
+    if not base and re.match(r"local($|\[)", spark.sparkContext.master):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="daybook-"))
+        base = checkpoint_dir(spark)
     if not base:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; stored tables need a shared folder")
