@@ -10,8 +10,11 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daybook.llm.shared import map_texts
+
 HASH_SEED = 42
 ROWS_PER_COUNT = 1 << 14
+ROWS_AT_ONCE = 256
 
 
 def simhash(text: str | None, shingle_words: int = 3) -> int:
@@ -45,11 +48,13 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3, id_col: str = "doc_id"
 
     def hashed(batches):
         for batch in batches:
-            fps = np.fromiter((simhash(t, shingle_words) for t in batch.column(1).to_pylist()),
-                              np.uint64, batch.num_rows)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(fps.view(np.int64))],
-                                             ["doc_id", "fp"])
+            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(at, ROWS_AT_ONCE)
+                fps = np.fromiter((simhash(t, shingle_words) for t in part.column(1).to_pylist()),
+                                  np.uint64, part.num_rows)
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(fps.view(np.int64))],
+                                                 ["doc_id", "fp"])
 
     slim = docs.select(F.col(id_col).cast("long").alias("doc_id"),
                        F.col(text_col).cast("string").alias("text"))
-    return slim.mapInArrow(hashed, "doc_id long, fp long")
+    return map_texts(slim, hashed, "doc_id long, fp long")

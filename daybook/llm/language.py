@@ -18,7 +18,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.llm.shared import stored
+from daybook.llm.shared import map_texts, stored
 
 # Language codes of each family; a code that is not listed is a family of its own.
 FAMILIES = {
@@ -98,7 +98,7 @@ def train(labelled: DataFrame, rows_per_language: int = 1500, iterations: int =
     share = F.create_map(*[F.lit(v) for lang, n in sizes.items()
                            for v in (lang, min(1.0, rows_per_language / n))])
     draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
-    x = stored(rows.where(draw < share[F.col("lang")]).mapInArrow(_featurise, "lang string, x array<float>"),
+    x = stored(map_texts(rows.where(draw < share[F.col("lang")]), _featurise, "lang string, x array<float>"),
                "language_features")
     x = x.select("lang", array_to_vector("x").alias("features"))
     known = sorted(r["lang"] for r in x.select("lang").distinct().collect())
@@ -168,4 +168,4 @@ def predict(docs: DataFrame, model: dict, id_col: str = "doc_id", text_col: str
 
     slim = docs.select(F.col(id_col).cast("long").alias("doc_id"),
                        F.col(text_col).cast("string").alias("text"))
-    return slim.mapInArrow(run, "doc_id long, lang_pred string, score double")
+    return map_texts(slim, run, "doc_id long, lang_pred string, score double")

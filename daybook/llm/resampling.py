@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.llm.shared import stored
+from daybook.llm.shared import map_texts, stored
 
 BUCKETS = 1 << 18
 BINS = 1000
@@ -52,7 +52,7 @@ def _counts(batches):
 def bucket_counts(texts: DataFrame) -> np.ndarray:
     """n-grams in each bucket, for both halves of a one-column frame."""
     out = np.zeros(2 * BUCKETS)
-    sums = texts.mapInArrow(_counts, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
+    sums = map_texts(texts, _counts, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
     frame = sums.toPandas()  # at most 2 * BUCKETS rows
     out[frame["bucket"]] = frame["n"]
     return out.reshape(2, BUCKETS)
@@ -120,7 +120,7 @@ def resample(docs: DataFrame, target: DataFrame, share: float, seed: int = 1, id
 
     slim = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     uniform = (F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    keys = stored(slim.mapInArrow(weigh, "doc_id long, log_weight double")
+    keys = stored(map_texts(slim, weigh, "doc_id long, log_weight double")
                   .withColumn("key", F.col("log_weight") - F.log(-F.log(uniform))), "resampling_keys")
     k = round(share * keys.count())
     if k == 0:

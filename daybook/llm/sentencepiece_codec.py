@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daybook.llm.shared import map_texts
 from daybook.llm.word_ids import WordIds
 
 MARK = "▁"
@@ -221,5 +222,5 @@ def encode_documents(docs: DataFrame, model: bytes, threads: int = 2, id_col: st
 
     slim = docs.select(F.col(id_col).cast("long").alias("doc_id"),
                        F.col(text_col).cast("string").alias("text"))
-    return slim.mapInArrow(encode, "doc_id long, n_tokens long, parity boolean, "
+    return map_texts(slim, encode, "doc_id long, n_tokens long, parity boolean, "
                                    "round_trip boolean, ids array<int>")

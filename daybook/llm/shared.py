@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from daybook.session import storage_root
 
 FOLDER = "daybook_corpus"
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+TEXTS_PER_BATCH = 1000
 
 
 def new_folder(spark, name: str) -> str:
@@ -29,6 +31,19 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def map_texts(docs: DataFrame, function, schema: str) -> DataFrame:
+    """``mapInArrow`` in batches of at most TEXTS_PER_BATCH rows, as texts can be long.
+
+    Both the executor and its Python workers hold whole batches.  Spark reads
+    the limit when a result is computed, so it stays set in the session; a lower
+    one is kept.
+    """
+    conf = docs.sparkSession.conf
+    if not 0 < int(conf.get(BATCH_ROWS)) <= TEXTS_PER_BATCH:
+        conf.set(BATCH_ROWS, TEXTS_PER_BATCH)
+    return docs.mapInArrow(function, schema)
+
+
 def drop_ids(docs: DataFrame, dropped: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """The rows of ``docs`` whose id is not in ``dropped`` (one column).
 

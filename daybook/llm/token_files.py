@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.llm.elias_fano import EliasFano, encode
+from daybook.llm.shared import map_texts
 from daybook.llm.word_ids import WordIds
 
 MAGIC = b"TOKSHARD"
@@ -181,7 +182,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_json: str, end_id:
     # The length only spreads rows that share an id.
     ordered = slim.repartitionByRange("doc_id", F.length("text")).sortWithinPartitions("doc_id")
     ordered.sparkSession.range(1).write.parquet(f"{folder}/created")  # makes the folder on any store
-    manifest = ordered.mapInArrow(_write_shard(folder, tokenizer_json, end_id), MANIFEST)
+    manifest = map_texts(ordered, _write_shard(folder, tokenizer_json, end_id), MANIFEST)
     manifest.write.parquet(f"{folder}/manifest")
     return docs.sparkSession.read.schema(MANIFEST).parquet(f"{folder}/manifest")
 

@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 import numpy as np
 
-REMEMBERED = 1_000_000
+REMEMBERED = 300_000
 WORDS_AT_ONCE = 256
 
 
@@ -55,9 +55,8 @@ class WordIds:
         """The ids of each list of words."""
         needed = set().union(*split)
         new = list(needed.difference(self.ids))
-        if len(self.ids) + len(new) > REMEMBERED:
-            self.ids.clear()
-            new = list(needed)
+        if len(self.ids) + len(new) > REMEMBERED:  # keep what is in use, mostly common words
+            self.ids = {word: self.ids[word] for word in needed.intersection(self.ids)}
         if new:
             self._learn(new)
         return [b"".join(map(self.ids.__getitem__, words)) for words in split]
