@@ -20,12 +20,14 @@ class WordIds:
 
     ``encode`` gives the ids of some texts; ``token_bytes`` the number of UTF-8
     bytes that each id stands for, which tells where words end when many are
-    encoded as one text.
+    encoded as one text; ``remembered`` how many words to keep, at about 200
+    bytes each.
     """
 
     def __init__(self, encode: Callable[[list[str]], list[np.ndarray]], token_bytes: np.ndarray,
-                 dtype: np.dtype, space: str = " "):
+                 dtype: np.dtype, space: str = " ", remembered: int = REMEMBERED):
         self.encode, self.token_bytes, self.dtype, self.space = encode, token_bytes, dtype, space
+        self.remembered = remembered
         self.ids: dict[str, bytes] = {}
 
     def _bytes(self, ids: np.ndarray) -> bytes:
@@ -55,7 +57,7 @@ class WordIds:
         """The ids of each list of words."""
         needed = set().union(*split)
         new = list(needed.difference(self.ids))
-        if len(self.ids) + len(new) > REMEMBERED:  # keep what is in use, mostly common words
+        if len(self.ids) + len(new) > self.remembered:  # keep what is in use, mostly common words
             self.ids = {word: self.ids[word] for word in needed.intersection(self.ids)}
         if new:
             self._learn(new)
