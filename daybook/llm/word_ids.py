@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 import numpy as np
 
-REMEMBERED = 300_000
+REMEMBERED = 250_000
 WORDS_AT_ONCE = 256
 
 
@@ -20,15 +20,17 @@ class WordIds:
 
     ``encode`` gives the ids of some texts; ``token_bytes`` the number of UTF-8
     bytes that each id stands for, which tells where words end when many are
-    encoded as one text; ``remembered`` how many words to keep, at about 200
-    bytes each.
+    encoded as one text.
+
+    When ``ids`` is full, it becomes ``older``; words met again move back, the
+    others go with the next change.
     """
 
     def __init__(self, encode: Callable[[list[str]], list[np.ndarray]], token_bytes: np.ndarray,
-                 dtype: np.dtype, space: str = " ", remembered: int = REMEMBERED):
+                 dtype: np.dtype, space: str = " "):
         self.encode, self.token_bytes, self.dtype, self.space = encode, token_bytes, dtype, space
-        self.remembered = remembered
         self.ids: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _bytes(self, ids: np.ndarray) -> bytes:
         return ids.astype(self.dtype).tobytes()
@@ -56,9 +58,11 @@ class WordIds:
     def of(self, split: list[list[str]]) -> list[bytes]:
         """The ids of each list of words."""
         needed = set().union(*split)
-        new = list(needed.difference(self.ids))
-        if len(self.ids) + len(new) > self.remembered:  # keep what is in use, mostly common words
-            self.ids = {word: self.ids[word] for word in needed.intersection(self.ids)}
-        if new:
-            self._learn(new)
+        new = needed.difference(self.ids)
+        if len(self.ids) + len(new) > REMEMBERED:
+            self.ids, self.older, new = {}, self.ids, needed
+        met = {word: self.older[word] for word in new if word in self.older}
+        self.ids.update(met)
+        if len(met) < len(new):
+            self._learn(list(new.difference(met)))
         return [b"".join(map(self.ids.__getitem__, words)) for words in split]
