@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.functions.dates import as_date
-from daybook.operators import (approx, fact, kpi, lifecycle, metrics, reports, snapshot,
+from daybook.operators import (approx, behaviour, fact, kpi, lifecycle, metrics, reports, snapshot,
                                views)
 from daybook.operators.snapshot import (AS_WRITTEN, CORRECTED, DEFAULT_END, DEFAULT_START,
                                         check_semantics, report_days)
@@ -386,6 +386,23 @@ def account_status_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return lifecycle.account_status_history(load_clean(spark, source_dir))
 
 
+def account_status_transitions(spark: SparkSession, source_dir: str, start="2020-03-01",
+                               end="2020-08-31") -> DataFrame:
+    """Accounts that close, reopen or open on each day, to watch closure waves."""
+    return behaviour.status_transitions(account_status_history(spark, source_dir), start, end)
+
+
+def user_multi_account_mix(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Users by number and mix of open accounts on the report date."""
+    return behaviour.multi_account_mix(_corrected_on(spark, source_dir, [as_of]))
+
+
+def transaction_anomaly_days(spark: SparkSession, source_dir: str, start=DEFAULT_START,
+                             end=DEFAULT_END, multiple: float = 5) -> DataFrame:
+    """Account-days far above the account's own trailing mean, for fraud and quality review."""
+    return behaviour.anomaly_days(read_sources(spark, source_dir).transactions, start, end, multiple)
+
+
 def user_daily_activity(spark: SparkSession, source_dir: str, start=DEFAULT_START,
                         end=DEFAULT_END) -> DataFrame:
     """Daily per-user accounts, open accounts and 7- and 30-day open activity."""
