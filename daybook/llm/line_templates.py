@@ -1,10 +1,11 @@
-"""Drop lines that are filled-in copies of one template across documents.
+"""Drop lines that repeat across documents, word for word or as one template filled in.
 
-Lines go down a tree of fixed depth, as in log parsing (He et al., "Drain: An
+A line that two documents share word for word is found by a hash of its words.
+For templates, lines go down a tree of fixed depth, as in log parsing (He et al., "Drain: An
 Online Log Parsing Approach with Fixed Depth Tree", 2017): by their number of
 tokens, then by their leading tokens, where a token with a digit counts as a
 variable.  Within a leaf, a token that recurs at its place in enough documents
-is part of the template; any other is a variable field.  Both are decided by
+is part of the template; any other is a variable field.  All of it is decided by
 counts over the whole corpus, so the result does not depend on the order in
 which lines arrive, and no leaf has to fit in one task.
 """
@@ -37,10 +38,15 @@ def leaf(words: list[str], depth: int) -> int:
     return xxhash.xxh3_64_intdigest(key.encode("utf-8", "surrogatepass"))
 
 
+def digest(line: str) -> bytes:
+    """A 128-bit hash of a line's words, the same for lines that differ in spacing only."""
+    return xxhash.xxh3_128_digest(" ".join(line.split()).encode("utf-8", "surrogatepass"))
+
+
 def _leaves(depth: int):
     def run(batches):
         for batch in batches:
-            ids, places, leaves = [], [], []
+            ids, places, leaves, digests = [], [], [], []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 for i, line in enumerate((text or "").split("\n")):
                     words = tokens(line)
@@ -48,9 +54,11 @@ def _leaves(depth: int):
                         ids.append(doc_id)
                         places.append(i)
                         leaves.append(leaf(words, depth))
+                        digests.append(digest(line))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids, pa.int64()), pa.array(places, pa.int32()),
-                 pa.array(np.array(leaves, np.uint64).view(np.int64))], ["doc_id", "place", "leaf"])
+                 pa.array(np.array(leaves, np.uint64).view(np.int64)), pa.array(digests, pa.binary())],
+                ["doc_id", "place", "leaf", "digest"])
     return run
 
 
@@ -105,18 +113,31 @@ def templates(lines: DataFrame, min_docs: int, min_fixed: float) -> DataFrame:
         "leaf", "line", F.array_join("parts.token", " ").alias("template"))
 
 
+def in_later_documents(lines: DataFrame, key: list[str], name: str) -> DataFrame:
+    """(doc_id, place) of the lines whose key a document with a smaller id has too."""
+    shared = lines.groupBy(*key).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where(
+        "first < last").drop("last")
+    return lines.join(stored(shared, name), key).where("doc_id > first").select("doc_id", "place")
+
+
 def drop_template_lines(docs: DataFrame, min_docs: int = 10, depth: int = 3, min_fixed: float = 0.5,
                         id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Drop lines whose template recurs in at least ``min_docs`` documents.
-
-    The document with the smallest id keeps its lines, so no content is lost
-    altogether.  Returns (doc_id, n_lines, n_dropped, text), one row per input
-    row.  Lines end at a line feed; blank lines stay.  A null text stays null
-    and counts as one line.  Rows without an id keep all their lines.
+    """Drop lines that an earlier document has too, word for word or by their template.
+
+    A token is a fixed part of a template if it recurs at its place in at least
+    ``min_docs`` documents.  The document with the smallest id keeps its lines,
+    so no content is lost altogether.  Returns (doc_id, n_lines, n_dropped,
+    text), one row per input row.  Lines end at a line feed; blank lines stay.
+    A null text stays null and counts as one line.  Rows without an id keep all
+    their lines.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     named = texts.where("doc_id IS NOT NULL")
-    leaves = stored(named.mapInArrow(_leaves(depth), "doc_id long, place int, leaf long"), "line_leaves")
+    leaves = stored(named.mapInArrow(
+        _leaves(depth), "doc_id long, place int, leaf long, digest binary"), "line_leaves")
+    repeated = in_later_documents(leaves.select("doc_id", "place", "digest"), ["digest"], "repeated_lines")
+
+    # A leaf of fewer documents has no fixed token.
     busy = leaves.select("doc_id", "leaf").distinct().groupBy("leaf").count().where(F.col("count") >= min_docs)
     busy = stored(busy.select("leaf"), "busy_leaves")
     places = stored(leaves.join(busy, "leaf").groupBy("doc_id").agg(
@@ -124,13 +145,11 @@ def drop_template_lines(docs: DataFrame, min_docs: int = 10, depth: int = 3, min
     # What has a row for many a document is merged with the texts at every size, never broadcast.
     lines = stored(named.join(places.hint("merge"), "doc_id").select("doc_id", "text", "places").mapInArrow(
         _lines(depth), "doc_id long, place int, leaf long, line string"), "busy_lines")
-
     found = lines.join(stored(templates(lines, min_docs, min_fixed), "line_templates"), ["leaf", "line"])
-    found = found.select("doc_id", "place", "leaf", "template")
-    recurring = found.select("doc_id", "leaf", "template").distinct().groupBy("leaf", "template").agg(
-        F.count("*").alias("docs"), F.min("doc_id").alias("first")).where(F.col("docs") >= min_docs)
-    dropped = found.join(stored(recurring.drop("docs"), "recurring_templates"), ["leaf", "template"]).where(
-        "doc_id > first").groupBy("doc_id").agg(F.collect_list("place").alias("places"))
-    dropped = stored(dropped, "dropped_lines")
+    filled = in_later_documents(found.select("doc_id", "place", "leaf", "template"), ["leaf", "template"],
+                                "recurring_templates")
+
+    dropped = stored(repeated.union(filled).groupBy("doc_id").agg(
+        F.collect_set("place").alias("places")), "dropped_lines")
     return texts.join(dropped.hint("merge"), "doc_id", "left").select("doc_id", "text", "places").mapInArrow(
         _cut, "doc_id long, n_lines long, n_dropped long, text string")

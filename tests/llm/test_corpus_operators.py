@@ -126,6 +126,16 @@ def test_template_lines_go_from_all_but_the_first_document(spark, empty):
     assert line_templates.drop_template_lines(empty).count() == 0
 
 
+def test_a_line_that_two_documents_share_stays_in_the_first_only(spark):
+    shared, own = prose(12), [prose(12) for _ in range(4)]
+    rows = [(1, f"{own[0]}\n{shared}\n{shared}"), (2, f"{shared}\n\n{own[1]}\n{own[1]}"),
+            (3, own[2]), (4, f"{own[3]}\n  {shared}"), (None, shared)]
+    got = by_id(line_templates.drop_template_lines(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert {i: r["text"] for i, r in got.items()} == {
+        **dict(rows), 2: f"\n{own[1]}\n{own[1]}", 4: own[3]}
+    assert {i: r["n_dropped"] for i, r in got.items()} == {1: 0, 2: 1, 3: 0, 4: 1, None: 0}
+
+
 def simhash(text):
     w = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     grams = [" ".join(w[i:i + 3]) for i in range(max(1, len(w) - 2))] if w else []
