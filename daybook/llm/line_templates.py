@@ -125,7 +125,9 @@ def drop_template_lines(docs: DataFrame, min_docs: int = 10, depth: int = 3, min
     """Drop lines that an earlier document has too, word for word or by their template.
 
     A token is a fixed part of a template if it recurs at its place in at least
-    ``min_docs`` documents.  The document with the smallest id keeps its lines,
+    ``min_docs`` documents.  Lines that differ are copies of one template only if
+    a share ``min_fixed`` of their tokens is fixed; tokens with a digit never
+    are.  Equal lines need no fixed token.  The document with the smallest id keeps its lines,
     so no content is lost altogether.  Returns (doc_id, n_lines, n_dropped,
     text), one row per input row.  Lines end at a line feed; blank lines stay.
     A null text stays null and counts as one line.  Rows without an id keep all

@@ -136,6 +136,13 @@ def test_a_line_that_two_documents_share_stays_in_the_first_only(spark):
     assert {i: r["n_dropped"] for i, r in got.items()} == {1: 0, 2: 1, 3: 0, 4: 1, None: 0}
 
 
+def test_lines_of_mostly_numbers_go_only_if_they_are_equal(spark):
+    rows = [(i, f"Updated 12/03/2024 14:05\nUpdated 12/03/2024 15:{i}") for i in range(10, 22)]
+    got = by_id(line_templates.drop_template_lines(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert {i: r["text"] for i, r in got.items()} == {
+        i: text if i == 10 else f"Updated 12/03/2024 15:{i}" for i, text in rows}
+
+
 def simhash(text):
     w = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     grams = [" ".join(w[i:i + 3]) for i in range(max(1, len(w) - 2))] if w else []
