@@ -18,8 +18,15 @@ from daybook.llm.shared import drop_ids, stored
 
 
 def known_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop documents without a language: null texts and texts without a letter."""
-    predicted = language.predict(docs, language.train(docs))
+    """Drop documents without a language: null texts and texts without a letter.
+
+    If no document is labelled with a language, there is none to learn, and
+    every text with a letter stays.
+    """
+    model = language.train(docs.where(F.col("lang") != language.UNKNOWN))
+    if not model["families"]:
+        return drop_ids(docs, language.without_letter(docs))
+    predicted = language.predict(docs, model)
     return drop_ids(docs, predicted.where(F.col("lang_pred") == language.UNKNOWN))
 
 

@@ -61,6 +61,19 @@ def has_letter(text: str | None) -> bool:
     return text is not None and LETTER.search(text) is not None
 
 
+def without_letter(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(doc_id) of every document whose text is null or has no letter."""
+
+    def run(batches):
+        for batch in batches:
+            bare = [not has_letter(text) for text in batch.column(1).to_pylist()]
+            yield batch.select([0]).filter(pa.array(bare, pa.bool_()))
+
+    slim = docs.select(F.col(id_col).cast("long").alias("doc_id"),
+                       F.col(text_col).cast("string").alias("text"))
+    return map_texts(slim, run, "doc_id long")
+
+
 def _featurise(batches):
     for batch in batches:
         for at in range(0, batch.num_rows, ROWS_AT_ONCE):

@@ -19,6 +19,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from daybook.llm import (decontamination, elias_fano, exact_duplicates, language, line_templates,
                          near_duplicates, repeated_passages, resampling, sentencepiece_codec,
                          token_files, url_filter)
@@ -215,6 +216,13 @@ def test_language_on_held_out_rows(spark, data_root, docs, empty):
     assert {r["lang_pred"] for r in language.predict(docs, nothing).collect()} == {"und"}
 
 
+@pytest.mark.parametrize("labels", ["CAST(NULL AS string)", "'und'", "IF(doc_id % 2 = 0, 'en', 'fr')"])
+def test_texts_with_a_letter_stay_whatever_their_labels(spark, docs, labels):
+    kept = corpus_pipeline.known_language(spark, docs.withColumn("lang", F.expr(labels)), "")
+    assert {r["doc_id"] for r in kept.collect()} == {
+        None, *(i for i, t in ROWS if re.search(r"[^\W\d_]", t or ""))}
+
+
 def test_url_rules_and_trees(spark):
     rules = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
     cases = {"https://A.Example.NET/en/1?x=1": ("a.example.net", "/en/1", "example.net/en/", "allow"),
