@@ -95,9 +95,9 @@ def test_contamination_equals_brute_force(spark, docs, empty):
         return {tuple(w[i:i + 5]) for i in range(len(w) - 4)} if len(w) > 4 else {tuple(w)} - {()}
 
     due = {(d, i) for d, t in ROWS for i, x in items
-           if i != 2 and grams(x) and len(grams(x) & grams(t)) >= 0.8 * len(grams(x))}
+           if grams(x) and len(grams(x) & grams(t)) >= 0.8 * len(grams(x))}
     got = decontamination.find_contamination(docs, bench)
-    assert {(r["doc_id"], r["item_id"]) for r in got.collect()} == due
+    assert sorted((r["doc_id"], r["item_id"]) for r in got.collect()) == sorted(due)
     assert len(due) >= 5
     assert decontamination.find_contamination(empty, bench).count() == 0
     assert decontamination.find_contamination(docs, bench.limit(0)).count() == 0
