@@ -12,9 +12,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.llm import (decontamination, exact_duplicates, language, line_templates,
-                         near_duplicates, repeated_passages, resampling, sentencepiece_codec,
-                         token_files, url_filter)
+from daybook.llm import (collocations, decontamination, exact_duplicates, language, line_templates,
+                         near_duplicates, repeated_bytes, repeated_passages, resampling,
+                         sentencepiece_codec, token_files, url_filter)
 from daybook.llm.shared import new_folder
 
 END_OF_DOCUMENT = 2
@@ -114,3 +114,15 @@ def quality_resample(spark: SparkSession, source_dir: str) -> DataFrame:
     picked = labels.where(good).orderBy(F.xxhash64("doc_id"), "doc_id").limit(TARGET_TEXTS).select("doc_id")
     target = docs.join(F.broadcast(picked), "doc_id", "left_semi").select("text")
     return resampling.resample(docs, target, share)
+
+
+def collocation_phrases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together."""
+    return collocations.collocations(table(spark, source_dir, "documents"), min_count=30, top=2000)
+
+
+def repeated_byte_removal(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Size and digest of every document without the strings of 400 bytes that occur more than once."""
+    return repeated_bytes.remove_repeated_bytes(table(spark, source_dir, "documents"), window=400).selectExpr(
+        "doc_id", "n_bytes", "n_bytes - length(kept) AS n_removed", "CAST(size(spans) AS BIGINT) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256")
