@@ -80,46 +80,46 @@ def _words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
-def _strings(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
-    """The slices of ``data`` as an Arrow string column."""
-    offsets = np.zeros(len(start) + 1, np.int64)
+def _strings(data: np.ndarray, start: np.ndarray, end: np.ndarray, last: int | None = None) -> pa.Array:
+    """The slices of ``data`` as an Arrow string column; ``last`` replaces their last byte."""
+    offsets = np.zeros(len(start) + 1, np.int32)
     np.cumsum(end - start, out=offsets[1:])
-    taken = np.arange(offsets[-1]) + np.repeat(start - offsets[:-1], end - start)
-    return pa.Array.from_buffers(pa.large_string(), len(start),
-                                 [None, pa.py_buffer(offsets), pa.py_buffer(data[taken])])
+    taken = data[np.arange(offsets[-1]) + np.repeat(start - offsets[:-1], end - start)]
+    if last is not None:
+        taken[offsets[1:] - 1] = last
+    return pa.Array.from_buffers(pa.string(), len(start), [None, pa.py_buffer(offsets), pa.py_buffer(taken)])
 
 
-def _blocks(batches, columns: int):
-    """(language, its rows in some batches, column by column), in blocks of about BLOCK_BYTES."""
-    waiting, size = defaultdict(lambda: [[] for _ in range(columns)]), 0
+def _merged(columns: dict) -> pa.RecordBatch:
+    """Equal rows as one, with the sum of their copies."""
+    keys = [name for name in columns if name != "copies"]
+    table = pa.table(columns).group_by(keys, use_threads=False).aggregate([("copies", "sum")])
+    return pa.RecordBatch.from_arrays([table[k].combine_chunks() for k in [*keys, "copies_sum"]],
+                                      [*keys, "copies"])
+
+
+def _by_language(batches):
+    """(language, some texts), in blocks of about BLOCK_BYTES."""
+    waiting, size = defaultdict(list), 0
     for batch in batches:
-        for lang, text, *rest in zip(*(c.to_pylist() for c in batch.columns)):
-            for column, value in zip(waiting[lang], ((text or "").encode("utf-8", "surrogatepass"), *rest)):
-                column.append(value)
-            size += len(text or "")
+        for lang, text in zip(*(c.to_pylist() for c in batch.columns)):
+            waiting[lang].append((text or "").encode("utf-8", "surrogatepass"))
+            size += len(waiting[lang][-1])
             if size >= BLOCK_BYTES:
                 yield from waiting.items()
-                waiting.clear()
-                size = 0
+                waiting, size = defaultdict(list), 0
     yield from waiting.items()
 
 
-def _merged(lang: str, columns: dict, counted: str) -> pa.RecordBatch:
-    """Equal rows as one, with the sum of ``counted``."""
-    keys = [name for name in columns if name != counted]
-    table = pa.table(columns).group_by(keys, use_threads=False).aggregate([(counted, "sum")])
-    arrays = [pa.array([lang] * table.num_rows, pa.string())]
-    arrays += [table[k].combine_chunks() for k in keys] + [table[f"{counted}_sum"].combine_chunks()]
-    arrays = [a.cast(pa.string()) if a.type == pa.large_string() else a for a in arrays]
-    return pa.RecordBatch.from_arrays(arrays, ["lang", *keys, counted])
-
-
 CHUNKS = "lang string, chunk string, own int, copies long"
 
 
 def _parse(batches):
-    """Cut texts into chunks; ``own`` is how many words of a chunk are not the next one's."""
-    for lang, (texts,) in _blocks(batches, 1):
+    """Cut texts into chunks, each with BREAK at its end.
+
+    ``own`` is how many words of a chunk are not the next one's.
+    """
+    for lang, texts in _by_language(batches):
         data = _folded(texts)
         start, end = _words(data)
         if not len(start):
@@ -132,29 +132,34 @@ def _parse(batches):
         pieces = np.flatnonzero(first)
         piece_end = np.append(pieces[1:], len(start))[np.searchsorted(pieces, at, "right") - 1]
         last = np.minimum(following + (LONGEST - 1), piece_end) - 1
-        yield _merged(lang, {"chunk": _strings(data, start[at], end[last]),
-                             "own": pa.array((following - at).astype(np.int32)),
-                             "copies": pa.array(np.ones(len(at), np.int64))}, "copies")
+        yield _merged({"lang": pa.array([lang] * len(at), pa.string()),
+                       "chunk": _strings(data, start[at], end[last] + 1, BREAK),
+                       "own": pa.array((following - at).astype(np.int32)),
+                       "copies": pa.array(np.ones(len(at), np.int64))})
 
 
 class Phrases:
     """The phrases that start in the own words of some chunks, by their hashes."""
 
-    def __init__(self, lang: str, chunks: list[bytes], own: list[int], copies: list[int]):
-        self.data = np.frombuffer(b"\n".join(chunks) + b"\n", np.uint8)
+    def __init__(self, chunks: pa.Table):
+        lang, chunk, own, copies = (c.combine_chunks() for c in chunks.columns)
+        offsets = np.frombuffer(chunk.buffers()[1], np.int32)[chunk.offset:chunk.offset + len(chunk) + 1]
+        self.data = np.frombuffer(chunk.buffers()[2], np.uint8)[offsets[0]:offsets[-1]]
         self.start, self.end = _words(self.data)
+        coded = lang.dictionary_encode()
+        self.languages, codes = coded.dictionary, coded.indices.to_numpy()
+        seeds = np.array([hash_of(name) for name in self.languages.to_pylist()], np.uint64)
         powers, inverse = _powers(1 << max(21, len(self.data).bit_length()))
         sums = np.zeros(len(self.data) + 1, np.uint64)
         np.cumsum(BYTE_CODES[self.data] * powers[:len(self.data)], out=sums[1:])
-        seed = np.uint64(hash_of(lang))
-        word = _mixed((sums[self.end] - sums[self.start]) * inverse[self.start] + seed)
-        breaks = np.flatnonzero(self.data == BREAK)
-        bounds = np.searchsorted(self.start, np.append(0, breaks))
+        bounds = np.searchsorted(self.start, offsets - offsets[0])
         sizes = np.diff(bounds)
-        place = np.arange(len(word)) - np.repeat(bounds[:-1], sizes)
-        self.left = np.repeat(sizes, sizes) - place  # words up to the chunk's end
-        self.own = place < np.repeat(own, sizes)
-        self.copies = np.repeat(np.array(copies, np.int64), sizes)
+        of = np.repeat(np.arange(len(sizes)), sizes)  # the chunk of each word
+        word = _mixed((sums[self.end] - sums[self.start]) * inverse[self.start] + seeds[codes][of])
+        place = np.arange(len(word)) - bounds[of]
+        self.left = sizes[of] - place  # words up to the chunk's end
+        self.own = place < own.to_numpy()[of]
+        self.copies, self.lang = copies.to_numpy()[of], codes[of]
         self.hashes = [word]
         for n in range(1, LONGEST):
             shorter = self.hashes[-1]
@@ -179,10 +184,21 @@ def in_map(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (bits[(at >> np.uint64(6)).astype(np.int64)] >> (at & np.uint64(63))) & np.uint64(1) == 1
 
 
+def _phrases(batches):
+    """The phrases of some chunks at a time."""
+    waiting = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(b.nbytes for b in waiting) >= BLOCK_BYTES:
+            yield Phrases(pa.Table.from_batches(waiting))
+            waiting = []
+    if sum(map(len, waiting)):
+        yield Phrases(pa.Table.from_batches(waiting))
+
+
 def _count(n: int, maps):
     def run(batches):
-        for lang, (chunks, own, copies) in _blocks(batches, 3):
-            found = Phrases(lang, chunks, own, copies)
+        for found in _phrases(batches):
             at = found.starts(n, maps.value)
             if not len(at):
                 continue
@@ -198,14 +214,15 @@ def _count(n: int, maps):
 
 def _spell(maps):
     def run(batches):
-        for lang, (chunks, own, copies) in _blocks(batches, 3):
-            found = Phrases(lang, chunks, own, copies)
+        for found in _phrases(batches):
             for n in range(1, LONGEST + 1):
                 at = found.starts(n, maps.value)
                 at = at[in_map(maps.value[n - 1], found.hashes[n - 1][at])]
                 if len(at):
-                    yield _merged(lang, {"phrase": _strings(found.data, found.start[at], found.end[at + n - 1]),
-                                         "copies": pa.array(found.copies[at])}, "copies")
+                    merged = _merged({"lang": pa.array(found.lang[at]),
+                                      "phrase": _strings(found.data, found.start[at], found.end[at + n - 1]),
+                                      "copies": pa.array(found.copies[at])})
+                    yield merged.set_column(0, "lang", found.languages.take(merged["lang"]))
     return run
 
 

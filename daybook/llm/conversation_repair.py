@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import hashlib
 from collections import deque
+from functools import lru_cache
 from itertools import groupby
 
 import pyarrow as pa
@@ -67,16 +68,16 @@ def release(edit: Edit | None) -> None:
         edit = edit.before
 
 
-def precedes(a: Edit, b: Edit) -> bool:
-    """Whether the edits up to ``a`` come before those up to ``b`` in ASCII order.
+def precedes(a: Edit, a_kind: str, b: Edit, b_kind: str) -> bool:
+    """Whether the edits up to ``a`` and one of ``a_kind`` come before the others in ASCII order.
 
     Neither can be the start of the other: they treat the same turns at the same cost.
     """
     while a.depth > b.depth:
-        a = a.before
+        a_kind, a = a.kind, a.before
     while b.depth > a.depth:
-        b = b.before
-    first = False
+        b_kind, b = b.kind, b.before
+    first = a_kind < b_kind
     while a is not b:
         if a.kind != b.kind:
             first = a.kind < b.kind
@@ -84,48 +85,63 @@ def precedes(a: Edit, b: Edit) -> bool:
     return first
 
 
+@lru_cache(maxsize=256)
+def moves(initial: str, fault: str | None) -> dict:
+    """For each state after a turn, the ways there: state before, edit and price."""
+    ways = {state: [(state, DELETE, COSTS[DELETE])] for state in FOLLOWING}
+    if fault not in (BLANK, DUPLICATE):
+        extra = TRUNCATED_COST if fault == TRUNCATED else 0
+        for state, following in FOLLOWING.items():
+            if initial and initial in following:
+                ways[initial].append((state, KEEP, COSTS[KEEP] + extra))
+            ways[next_role(state)].append((state, RENAME, COSTS[RENAME] + extra))
+    return ways
+
+
+# Turns inserted after another: a user's behind anything else, then an assistant's.
+INSERTIONS = {"u": [(state, INSERT, COSTS[INSERT]) for state in ("", "s", "a")],
+              "a": [("u", INSERT, COSTS[INSERT])]}
+
+
 class Repair:
     """The cheapest edits of one conversation, given out as soon as they are final."""
 
     def __init__(self):
         self.root = Edit("", None)
+        self.root.needed = 1
         self.states = {"": (0, self.root)}
-        self.root.needed += 1
         self._insert(self.states)
 
     @staticmethod
-    def _offer(states: dict, state: str, cost: int, kind: str, before: Edit) -> bool:
-        known = states.get(state)
-        if known and known[0] < cost:
-            return False
-        edit = Edit(kind, before)
-        edit.needed = 1
-        if known and known[0] == cost and not precedes(edit, known[1]):
-            release(edit)
-            return False
-        states[state] = cost, edit
-        if known:
-            release(known[1])
-        return True
+    def _best(states: dict, ways: list) -> tuple | None:
+        """The cheapest of some ways, as (cost, edit, state before); the first in order if several are."""
+        best = None
+        for state, kind, price in ways:
+            if state in states:
+                cost, before = states[state]
+                cost += price
+                if best is None or cost < best[0] or cost == best[0] and precedes(before, kind, best[2], best[1]):
+                    best = cost, kind, before
+        return best
 
     def _insert(self, states: dict) -> None:
-        changed = True
-        while changed:
-            changed = False
-            for state, (cost, edit) in list(states.items()):
-                if states[state][1] is edit:
-                    changed |= self._offer(states, next_role(state), cost + COSTS[INSERT], INSERT, edit)
+        for state, ways in INSERTIONS.items():
+            best, known = self._best(states, ways), states.get(state)
+            if best and (not known or best[0] < known[0] or best[0] == known[0]
+                         and precedes(best[2], best[1], known[1].before, known[1].kind)):
+                states[state] = best[0], Edit(best[1], best[2])
+                states[state][1].needed = 1
+                if known:
+                    release(known[1])
 
     def add(self, initial: str, fault: str | None) -> None:
         """Take the next turn into account."""
-        states: dict = {}
-        extra = TRUNCATED_COST if fault == TRUNCATED else 0
-        for state, (cost, edit) in self.states.items():
-            self._offer(states, state, cost + COSTS[DELETE], DELETE, edit)
-            if fault not in (BLANK, DUPLICATE):
-                if initial and initial in FOLLOWING[state]:
-                    self._offer(states, initial, cost + COSTS[KEEP] + extra, KEEP, edit)
-                self._offer(states, next_role(state), cost + COSTS[RENAME] + extra, RENAME, edit)
+        states = {}
+        for state, ways in moves(initial, fault).items():
+            best = self._best(self.states, ways)
+            if best:
+                states[state] = best[0], Edit(best[1], best[2])
+                states[state][1].needed = 1
         for _, edit in self.states.values():
             release(edit)
         self._insert(states)
@@ -151,7 +167,7 @@ class Repair:
         for state in ("", "a"):
             if state in self.states:
                 cost, edit = self.states[state]
-                if best is None or cost < best[0] or cost == best[0] and precedes(edit, best[1]):
+                if best is None or cost < best[0] or cost == best[0] and precedes(edit, "", best[1], ""):
                     best = cost, edit
         self.states = {"": best}
         return self.settled()

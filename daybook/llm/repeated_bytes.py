@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from daybook.llm.shared import map_texts, stored
 
 CORE = 64  # a power of two
-MOST_STRETCHES = 1000  # of one core, to be sorted together
+MOST_STRETCHES = 200  # of one core, to be sorted together
 LONGEST_STRETCH = 4096  # in windows
 BLOCK_BYTES = 1 << 18
 DIVISOR = 8

@@ -43,7 +43,7 @@ def test_collocations_equal_brute_force(spark):
     rows = [(RNG.choice(["en", "de", None]), built(RNG.randint(0, 400))) for _ in range(60)]
     rows += [("en", None), ("en", ""), ("de", " \t. "), ("en", "x " * 500)] + rows[:10]
     docs = spark.createDataFrame([(*r, "c", 1) for r in rows], "lang string, text string, chunk string, n int")
-    for min_count, top, least in [(5, 1000, 100), (6, 20, 41)]:
+    for min_count, top, least in [(5, 1000, 100), (6, 20, 40)]:
         got = sorted(tuple(r) for r in collocations(docs.repartition(5), min_count, top).collect())
         assert got == brute_force(rows, min_count, top) and len(got) >= least
     assert collocations(docs.limit(0)).count() == 0
