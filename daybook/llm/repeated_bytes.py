@@ -235,10 +235,12 @@ def _sort_block(rows: list, window: int) -> pa.RecordBatch:
     first, end = edges[::2], edges[1::2]
     # Runs of two stretches never touch, as each ends in places without a window.
     at = np.searchsorted(starts, first, "right") - 1
-    digests = np.array([r[:2] for r in rows], np.int64)[at]
+    found = np.flatnonzero(np.diff(at, prepend=-1))  # the first run of each stretch that has any
+    digests = np.array([r[:2] for r in rows], np.int64)[at[found]]
+    runs = pa.StructArray.from_arrays([pa.array(first - starts[at]), pa.array(end - first)], ["first", "n"])
     return pa.RecordBatch.from_arrays(
-        [pa.array(digests[:, 0]), pa.array(digests[:, 1]), pa.array(first - starts[at]), pa.array(end - first)],
-        ["d1", "d2", "at", "length"])
+        [pa.array(digests[:, 0]), pa.array(digests[:, 1]),
+         pa.ListArray.from_arrays(pa.array(np.append(found, len(at)).astype(np.int32)), runs)], ["d1", "d2", "runs"])
 
 
 def _sort(window: int):
@@ -259,7 +261,7 @@ def _sort(window: int):
 
 
 def repeated_windows(texts: DataFrame, window: int, size: int | None = None) -> DataFrame:
-    """(id1, id2, first, n): runs of windows that occur more than once.
+    """(id1, id2, runs): for each text, the runs (first, n) of windows that occur more than once.
 
     ``texts`` has the columns id1, id2 and text (binary).  ``size`` is None for
     whole texts, and else says how finely the windows of one core are divided.
@@ -282,17 +284,20 @@ def repeated_windows(texts: DataFrame, window: int, size: int | None = None) ->
         slices = stored(slices, "slices")
     few = slices if busy is None else slices.join(busy, "core", "left_anti")
     found = (few.select("core", "d1", "d2", "copies", "text").repartition("core").sortWithinPartitions("core")
-             .mapInArrow(_sort(window), "d1 long, d2 long, at long, length long"))
+             .mapInArrow(_sort(window), "d1 long, d2 long, runs array<struct<first: long, n: long>>"))
     if busy is not None:
         many = slices.join(busy, "core", "left_semi")
         finer = -(-(size or window - CORE + 1) // DIVISOR)
         inner = repeated_windows(many.selectExpr("d1 AS id1", "d2 AS id2", "text"), window, finer)
         copied = many.where("copies > 1").selectExpr(
-            "d1", "d2", "0L AS at", f"CAST(length(text) - {window - 1} AS BIGINT) AS length")
-        found = found.unionByName(copied).unionByName(
-            inner.selectExpr("id1 AS d1", "id2 AS d2", "first AS at", "n AS length"))
-    found = stored(found, "repeated_in_stretches")
-    return stretches.join(found, ["d1", "d2"]).selectExpr("id1", "id2", "first + at AS first", "length AS n")
+            "d1", "d2", f"array(struct(0L AS first, CAST(length(text) - {window - 1} AS BIGINT) AS n)) AS runs")
+        found = found.unionByName(copied).unionByName(inner.selectExpr("id1 AS d1", "id2 AS d2", "runs"))
+    # One row for each stretch, so that the join makes no more rows than there are stretches.
+    found = stored(found.groupBy("d1", "d2").agg(F.flatten(F.collect_list("runs")).alias("runs")),
+                   "repeated_in_stretches")
+    moved = F.expr("transform(runs, r -> struct(r.first + first AS first, r.n AS n))")
+    return stretches.join(found, ["d1", "d2"]).groupBy("id1", "id2").agg(
+        F.flatten(F.collect_set(moved)).alias("runs"))
 
 
 def _remove(window: int):
@@ -337,7 +342,6 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 400, id_col: str = "doc
     # What repeats depends on the text alone, so rows with the same key and text can share a result.
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), text.cast("binary").alias("text")).withColumns(
         {"id1": F.coalesce("doc_id", F.lit(0)), "id2": F.xxhash64("text")})
-    runs = stored(repeated_windows(texts.select("id1", "id2", "text"), window).groupBy("id1", "id2").agg(
-        F.collect_set(F.struct("first", "n")).alias("runs")), "repeated_bytes")
+    runs = stored(repeated_windows(texts.select("id1", "id2", "text"), window), "repeated_bytes")
     return map_texts(texts.join(runs, ["id1", "id2"], "left").select("doc_id", "text", "runs"), _remove(window),
                      "doc_id long, n_bytes long, spans array<struct<from: long, until: long>>, kept binary")
