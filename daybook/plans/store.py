@@ -5,6 +5,8 @@
   table keeps its previous contents.  No extra pass over the data is needed.
 * Dates present in the new rows replace their partitions (dynamic partition
   overwrite); other stored dates are untouched.
+* Rows are gathered by date before they are written and sorted by account, so a
+  date has one file, or several of a fitting size, and not one from every task.
 * Rows per requested date are counted while writing (``observe``); a
   requested date that came out empty is cleared with a static
   ``INSERT OVERWRITE ... PARTITION`` of no rows, so stale rows never survive.
@@ -65,12 +67,14 @@ def table_schema(df: DataFrame, partition_column: str) -> T.StructType:
 
 def write_dates(spark: SparkSession, df: DataFrame, path: str, partition_column: str,
                 dates, required: list[str], table: str,
-                add_load_timestamp: bool = True, full_refresh: bool = False) -> dict:
+                add_load_timestamp: bool = True, full_refresh: bool = False,
+                sort_by=("account_id_hashed",)) -> dict:
     """Replace the stored partitions of ``dates`` with the rows of ``df``.
 
-    With ``full_refresh`` all other partitions go as well.
-    Returns the number of rows written per requested date.  Files inside a
-    partition are sorted by the remaining key columns' order in ``df``.
+    With ``full_refresh`` all other partitions are emptied as well, once the new
+    rows are stored; a refused load leaves the table as it was.
+    Returns the number of rows written per requested date.  Files are sorted by
+    ``sort_by``, as far as ``df`` has those columns.
     """
     dates = sorted({as_date(d) for d in dates})
     rows = df.where(F.col(partition_column).isin(dates))
@@ -80,12 +84,17 @@ def write_dates(spark: SparkSession, df: DataFrame, path: str, partition_column:
     counts = Observation(f"rows_{table}")
     observed = rows.observe(counts, *[
         F.count_if(F.col(partition_column) == F.lit(d)).alias(d.isoformat()) for d in dates])
-    ordered = observed.select(*[c for c in observed.columns if c != partition_column],
-                              partition_column).sortWithinPartitions(partition_column)
-    (ordered.write.mode("overwrite").option("partitionOverwriteMode", "static" if full_refresh else "dynamic")
+    columns = [c for c in observed.columns if c != partition_column] + [partition_column]
+    # Spark joins small dates in one task and splits large ones over several.
+    ordered = observed.select(*columns).hint("rebalance", partition_column).sortWithinPartitions(
+        partition_column, *[c for c in sort_by if c in columns])
+    (ordered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_column).parquet(path))
     written = {as_date(k): int(v) for k, v in counts.get.items()}
     empty = [d for d in dates if written.get(d, 0) == 0]
+    if full_refresh:
+        stored = read_dates(spark, path, table_schema(ordered, partition_column), partition_column)
+        empty += [r[0] for r in stored.select(partition_column).distinct().collect() if r[0] not in dates]
     if empty:
         name = register(spark, path, table_schema(ordered, partition_column), partition_column)
         columns = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`"

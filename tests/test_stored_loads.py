@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from daybook import jobs
 from daybook.operators.snapshot import AS_WRITTEN, report_days
-from daybook.plans import warehouse
+from daybook.plans import store, warehouse
 from pyspark.sql import functions as F
 
 DAYS = ("2020-08-03", "2020-08-05")
@@ -44,3 +44,39 @@ def test_resume_and_late_rows_end_as_a_clean_load(spark, clean, tmp_path):
     due = contents(spark, whole)
     assert contents(spark, stopped) == due
     assert contents(spark, reloaded) == due
+
+
+def stored_files(spark, path: str, day: str) -> list[str]:
+    return [r[0] for r in spark.read.parquet(path).where(F.col("metric_date") == day)
+            .select(F.input_file_name()).distinct().collect()]
+
+
+def test_refused_load_leaves_the_table(spark, tmp_path):
+    path, columns = str(tmp_path / "t"), "metric_date date, account_id_hashed string, n long"
+
+    def load(rows, dates):
+        frame = spark.createDataFrame([(report_days(d, d)[0], a, n) for d, a, n in rows], columns)
+        return store.write_dates(spark, frame, path, "metric_date", dates, ["account_id_hashed"], "t",
+                                 add_load_timestamp=False, full_refresh=True)
+
+    def rows():
+        return sorted((str(r.metric_date), r.account_id_hashed, r.n) for r in spark.read.parquet(path).collect())
+
+    load([("2020-08-01", "a", 1), ("2020-08-02", "b", 2)], ["2020-08-01", "2020-08-02"])
+    before = rows()
+    with pytest.raises(Exception, match="NOT NULL column t.account_id_hashed"):
+        load([("2020-08-02", "c", 3), ("2020-08-03", None, 4)], ["2020-08-02", "2020-08-03"])
+    assert rows() == before and len(before) == 2
+    load([("2020-08-03", "d", 5)], ["2020-08-03"])
+    assert rows() == [("2020-08-03", "d", 5)]
+
+
+def test_a_date_has_one_file_ordered_by_account(spark, tmp_path):
+    path = str(tmp_path / "t")
+    frame = spark.range(0, 4000, 1, 40).selectExpr(
+        "date_add(DATE'2020-08-01', CAST(id % 3 AS INT)) AS metric_date", "sha1(CAST(id AS STRING)) AS account_id_hashed")
+    store.write_dates(spark, frame, path, "metric_date", report_days("2020-08-01", "2020-08-03"), [], "t")
+    for day in ("2020-08-01", "2020-08-02", "2020-08-03"):
+        file, = stored_files(spark, path, day)
+        accounts = [r[0] for r in spark.read.parquet(file).select("account_id_hashed").collect()]
+        assert accounts == sorted(accounts) and len(accounts) > 1300
