@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.functions.dates import as_date
-from daybook.operators import (approx, behaviour, fact, kpi, lifecycle, metrics, reports, snapshot,
-                               views)
+from daybook.operators import (approx, behaviour, churn, fact, kpi, lifecycle, metrics, reports,
+                               segments, snapshot, survival, views)
 from daybook.operators.snapshot import (AS_WRITTEN, CORRECTED, DEFAULT_END, DEFAULT_START,
                                         check_semantics, report_days)
 from daybook.plans import store, warehouse
@@ -403,6 +403,54 @@ def transaction_anomaly_days(spark: SparkSession, source_dir: str, start=DEFAULT
     return behaviour.anomaly_days(read_sources(spark, source_dir).transactions, start, end, multiple)
 
 
+def closure_survival(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Share of accounts not yet closed at each age, per account type."""
+    return survival.closure_survival(load_clean(spark, source_dir), as_of)
+
+
+def closed_account_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Closed periods during which an account kept transacting, for compliance review."""
+    clean = load_clean(spark, source_dir)
+    return survival.closed_account_activity(lifecycle.account_status_history(clean), clean.transactions)
+
+
+def monthly_user_growth(spark: SparkSession, source_dir: str, as_of="2020-08-31") -> DataFrame:
+    """New, retained, returned and lost active users of each month."""
+    return survival.monthly_user_growth(load_clean(spark, source_dir), as_of)
+
+
+def user_segments(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, k: int = 4) -> DataFrame:
+    """Users with open accounts in a few segments by accounts held and recent activity."""
+    users = kpi.user_daily_activity(_corrected_on(spark, source_dir, [as_of])).where("open_accounts > 0")
+    storage_root(spark)  # the clustering checkpoints its input
+    return segments.user_segments(users.select("user_id_hashed", *segments.MEASURES), k)
+
+
+def churn_prediction(spark: SparkSession, source_dir: str, score_date="2020-08-01",
+                     store_dir: str | None = None) -> DataFrame:
+    """Chance of each active account to stop transacting in the next 30 days, and whether it did.
+
+    The model is stored as ``model/<score date>`` and the figures on its quality
+    as ``quality/<score date>``; :func:`churn_scores` applies it to later dates.
+    """
+    clean, day = load_clean(spark, source_dir), as_date(score_date)
+    root = _store_root(spark, store_dir, "churn", source_dir)
+    model = churn.train(churn.observations(clean, churn.training_dates(day)).checkpoint(),
+                        store.subfolder(root, "model", day.isoformat()))
+    path = store.subfolder(root, "scores", day.isoformat())
+    churn.score(churn.observations(clean, [day]), model).write.mode("overwrite").parquet(path)
+    scored = spark.read.parquet(path)
+    churn.quality(scored).write.mode("overwrite").parquet(store.subfolder(root, "quality", day.isoformat()))
+    return scored
+
+
+def churn_scores(spark: SparkSession, source_dir: str, model_date, score_date, store_dir: str | None = None) -> DataFrame:
+    """Score a later date with the model that :func:`churn_prediction` stored for ``model_date``."""
+    root = _store_root(spark, store_dir, "churn", source_dir)
+    model = churn.PipelineModel.load(store.subfolder(root, "model", as_date(model_date).isoformat()))
+    return churn.score(churn.observations(load_clean(spark, source_dir), [score_date]), model)
+
+
 def user_daily_activity(spark: SparkSession, source_dir: str, start=DEFAULT_START,
                         end=DEFAULT_END) -> DataFrame:
     """Daily per-user accounts, open accounts and 7- and 30-day open activity."""

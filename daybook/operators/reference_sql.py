@@ -685,6 +685,64 @@ FROM totals
 QUALIFY rank <= 3""")
 
 
+# Every age at which an account closed is joined with all accounts of its type.
+CLOSURE_SURVIVAL_SQL = with_snapshot("""
+SELECT account_type, age_days, at_risk, closed,
+  product(1 - closed / at_risk) OVER (PARTITION BY account_type ORDER BY age_days) AS survival
+FROM (
+  WITH first_closed AS (
+    SELECT account_id_hashed, min(dd) AS dd FROM cl JOIN accepted USING (account_id_hashed)
+    WHERE ts >= created_ts AND dd <= DATE '2020-08-12' GROUP BY 1
+  ),
+  ages AS (
+    SELECT s.account_type, f.dd IS NOT NULL AS is_closed,
+      date_diff('day', a.created_date, coalesce(f.dd, DATE '2020-08-12')) AS age
+    FROM s JOIN accepted a USING (account_id_hashed) LEFT JOIN first_closed f USING (account_id_hashed)
+    WHERE s.metric_date = DATE '2020-08-12'
+  )
+  SELECT e.account_type, e.age AS age_days, count(*) AS at_risk,
+    count(*) FILTER (a.is_closed AND a.age = e.age) AS closed
+  FROM (SELECT DISTINCT account_type, age FROM ages WHERE is_closed) e
+  JOIN ages a ON a.account_type = e.account_type AND a.age >= e.age
+  GROUP BY 1, 2
+)""", "corrected")
+
+# A range join of every closed period with the account's transactions.
+CLOSED_ACCOUNT_ACTIVITY_SQL = f"""
+WITH history AS ({lifecycle.ACCOUNT_STATUS_HISTORY_SQL})
+SELECT h.account_id_hashed, h.user_id_hashed, h.valid_from AS closed_from, h.valid_to AS closed_to,
+  count(DISTINCT t.date) AS transaction_days, CAST(sum(t.transactions_num) AS BIGINT) AS transactions,
+  min(t.date) AS first_transaction_date, max(t.date) AS last_transaction_date
+FROM history h JOIN account_transactions t ON t.account_id_hashed = h.account_id_hashed
+  AND t.transactions_num > 0 AND t.date > CAST(timezone('UTC', h.valid_from) AS DATE)
+  AND (h.valid_to IS NULL OR t.date < CAST(timezone('UTC', h.valid_to) AS DATE))
+WHERE h.status = 'CLOSED'
+GROUP BY 1, 2, 3, 4"""
+
+# Every month is joined with each user's active months.
+MONTHLY_USER_GROWTH_SQL = with_snapshot("""
+SELECT * FROM (
+  WITH active AS (
+    SELECT DISTINCT user_id_hashed AS u, CAST(date_trunc('month', date) AS DATE) AS m
+    FROM account_transactions JOIN accepted USING (account_id_hashed)
+    WHERE transactions_num > 0 AND date >= created_date AND date <= DATE '2020-08-31'
+  ),
+  months AS (
+    SELECT CAST(x AS DATE) AS m, CAST(x - INTERVAL 1 MONTH AS DATE) AS before
+    FROM generate_series((SELECT min(m) FROM active)::TIMESTAMP, TIMESTAMP '2020-08-01', INTERVAL 1 MONTH) g(x)
+  ),
+  users AS (
+    SELECT months.m, u, bool_or(a.m = months.m) AS now, bool_or(a.m = before) AS previous, min(a.m) = months.m AS new
+    FROM months JOIN active a ON a.m <= months.m GROUP BY 1, 2
+  )
+  SELECT m AS month_start, count(*) FILTER (now) AS active_users, count(*) FILTER (new) AS new_users,
+    count(*) FILTER (now AND previous) AS retained_users,
+    count(*) FILTER (now AND NOT previous AND NOT new) AS returned_users,
+    count(*) FILTER (previous AND NOT now) AS lost_users
+  FROM users GROUP BY 1
+)""", "corrected")
+
+
 def reference_queries() -> dict[str, str]:
     """Reference SQL per query name, for the queries whose result SQL can state."""
     out = {
@@ -732,5 +790,8 @@ def reference_queries() -> dict[str, str]:
         "source_quality_report": quality.SOURCE_QUALITY_REPORT_SQL,
         "top_segments": TOP_SEGMENTS_SQL,
         "account_status_history": lifecycle.ACCOUNT_STATUS_HISTORY_SQL,
+        "closure_survival": CLOSURE_SURVIVAL_SQL,
+        "closed_account_activity": CLOSED_ACCOUNT_ACTIVITY_SQL,
+        "monthly_user_growth": MONTHLY_USER_GROWTH_SQL,
     }
     return out
