@@ -19,7 +19,7 @@ from daybook.operators import (approx, behaviour, churn, fact, kpi, lifecycle, m
                                segments, snapshot, survival, views)
 from daybook.operators.snapshot import (AS_WRITTEN, CORRECTED, DEFAULT_END, DEFAULT_START,
                                         check_semantics, report_days)
-from daybook.plans import store, warehouse
+from daybook.plans import dashboard, store, warehouse
 from daybook.session import storage_root
 from daybook.sources import ingest, quality
 from daybook.sources.ingest import CleanSources, clean_sources
@@ -351,6 +351,14 @@ def cohort_retention(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
     return reports.cohort_retention(clean.transactions, clean.accounts, as_of, offsets)
 
 
+def dashboard_refresh(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
+                      store_dir: str | None = None) -> DataFrame:
+    """Build and store all dashboard panels of a date, and return every figure in one table."""
+    raw = read_sources(spark, source_dir)
+    return dashboard.refresh(spark, clean_sources(raw), raw.transactions, as_of,
+                             _store_root(spark, store_dir, "dashboard", source_dir))
+
+
 # --- ingest, quality and lifecycle -------------------------------------------------------
 
 def _store_root(spark: SparkSession, store_dir: str | None, name: str,
