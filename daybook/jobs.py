@@ -9,6 +9,7 @@ checkpoint folder (``spark.checkpoint.dir``) unless given ``store_dir``.
 from __future__ import annotations
 
 import hashlib
+import uuid
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from daybook.operators import (approx, behaviour, churn, fact, kpi, lifecycle, m
                                segments, snapshot, survival, views)
 from daybook.operators.snapshot import (AS_WRITTEN, CORRECTED, DEFAULT_END, DEFAULT_START,
                                         check_semantics, report_days)
-from daybook.plans import dashboard, store, warehouse
+from daybook.plans import dashboard, publish, store, warehouse
 from daybook.session import storage_root
 from daybook.sources import ingest, quality
 from daybook.sources.ingest import CleanSources, clean_sources
@@ -523,6 +524,15 @@ def warehouse_validation(spark: SparkSession, source_dir: str, start=DEFAULT_STA
     return spark.createDataFrame(rows, "table_name string, check string, violations long")
 
 
+def warehouse_publish(spark: SparkSession, source_dir: str, start=DEFAULT_START, end=DEFAULT_END,
+                      store_dir: str | None = None, database: str = publish.DATABASE) -> DataFrame:
+    """Load the range into an empty store and publish its tables and views in the catalog."""
+    root = _store_root(spark, store_dir, f"published-{uuid.uuid4().hex}", source_dir)
+    house = warehouse.Warehouse(root, AS_WRITTEN)
+    warehouse.load_dates(spark, load_clean(spark, source_dir), house, report_days(start, end))
+    return publish.publish(spark, house, end, database)
+
+
 def fact_source_reconciliation(spark: SparkSession, source_dir: str, start=DEFAULT_START,
                                end=DEFAULT_END, store_dir: str | None = None) -> DataFrame:
     """Positive source rows against the stored transaction fact per day, drops by reason.
