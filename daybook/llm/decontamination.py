@@ -58,38 +58,38 @@ def find_contamination(docs: DataFrame, items: DataFrame, shingle_words: int = 5
     Returns (doc_id, item_id, same_items, n_shingles, n_shared, containment),
     one row per document and item found.  Case, punctuation and white space do
     not count.  Items with the same words are searched for once, and each has
-    its own row in the result; ``same_items`` is their number.  A text of fewer
+    its own row in the result; ``same_items`` is their number.  Items may share an id.  A text of fewer
     words than a shingle has one shingle, all its words; one without words, or
     a null text, matches nothing.  Rows without an id are not searched.
     """
     bench = (items.select(F.col(item_id_col).alias("item_id"), words(F.col(item_text_col)).alias("w"))
-             .groupBy("w").agg(F.min("item_id").alias("item_id"), F.count("*").alias("same_items"),
-                             F.collect_set("item_id").alias("same_ids"))
+             .groupBy("w").agg(F.count("*").alias("same_items"), F.collect_set("item_id").alias("same_ids"))
              .where(F.size("w") > 0))
-    bench = stored(bench.select("item_id", "same_items", "same_ids", F.array_distinct(
+    # Items are told apart by their words, as several may share an id.
+    bench = stored(bench.select(F.sha2(F.array_join("w", " "), 256).alias("item"), "same_items", "same_ids", F.array_distinct(
         shingles(F.col("w"), shingle_words, joined)).alias("grams"), F.array_distinct(
         shingles(F.col("w"), shingle_words, F.xxhash64)).alias("hashes")), "bench_items")
-    smallest = Window.partitionBy("item_id").orderBy("hash")
-    sketch = (bench.select("item_id", F.size("hashes").alias("n"), F.explode("hashes").alias("hash"))
+    smallest = Window.partitionBy("item").orderBy("hash")
+    sketch = (bench.select("item", F.size("hashes").alias("n"), F.explode("hashes").alias("hash"))
               .withColumn("rank", F.row_number().over(smallest))
               .where(F.col("rank") <= kept_hashes(F.col("n"), containment)))
-    sketch = stored(sketch.select("hash", "item_id"), "bench_sketch")
+    sketch = stored(sketch.select("hash", "item"), "bench_sketch")
 
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).where(
         "doc_id IS NOT NULL")
     split = texts.select("doc_id", words(F.col("text")).alias("w"))
     probes = split.select("doc_id", F.explode(shingles(F.col("w"), shingle_words, F.xxhash64)).alias("hash"))
-    candidates = stored(probes.join(sketch, "hash").select("doc_id", "item_id").distinct(),
+    candidates = stored(probes.join(sketch, "hash").select("doc_id", "item").distinct(),
                         "bench_candidates")
 
     found = (split.join(candidates.select("doc_id").distinct(), "doc_id", "left_semi")
              .select("doc_id", shingles(F.col("w"), shingle_words, joined).alias("have"))
-             .join(candidates, "doc_id").join(bench.drop("same_ids"), "item_id"))
+             .join(candidates, "doc_id").join(bench.drop("same_ids"), "item"))
     shared = F.size(F.array_intersect("grams", "have"))
-    pairs = (found.select("doc_id", F.col("item_id").alias("searched"), "same_items",
+    pairs = (found.select("doc_id", "item", "same_items",
                           F.size("grams").alias("n_shingles"), shared.alias("n_shared"))
              .where(F.col("n_shared") >= F.col("n_shingles") * containment - 1e-9))
-    members = bench.select(F.col("item_id").alias("searched"), F.explode("same_ids").alias("item_id"))
-    return pairs.join(members, "searched").select(
+    members = bench.select("item", F.explode("same_ids").alias("item_id"))
+    return pairs.join(members, "item").select(
         "doc_id", "item_id", "same_items", "n_shingles", "n_shared",
         (F.col("n_shared") / F.col("n_shingles")).alias("containment"))

@@ -7,7 +7,6 @@ languages differ in other features than families do.
 
 from __future__ import annotations
 
-import re
 from itertools import combinations
 
 import numpy as np
@@ -38,7 +37,6 @@ FAMILIES = {
 FAMILY_OF = {code: family for family, codes in FAMILIES.items() for code in codes}
 UNKNOWN = "und"
 BUCKET_BITS = 11
-LETTER = re.compile(r"[^\W\d_]")
 # ASCII characters other than letters count as spaces.
 FOLD = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256))
 ROWS_AT_ONCE = 512
@@ -58,20 +56,13 @@ def features(text: str) -> np.ndarray:
 
 
 def has_letter(text: str | None) -> bool:
-    return text is not None and LETTER.search(text) is not None
+    return text is not None and any(map(str.isalpha, text))
 
 
 def without_letter(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id) of every document whose text is null or has no letter."""
-
-    def run(batches):
-        for batch in batches:
-            bare = [not has_letter(text) for text in batch.column(1).to_pylist()]
-            yield batch.select([0]).filter(pa.array(bare, pa.bool_()))
-
-    slim = docs.select(F.col(id_col).cast("long").alias("doc_id"),
-                       F.col(text_col).cast("string").alias("text"))
-    return map_texts(slim, run, "doc_id long")
+    text = F.col(text_col).cast("string")
+    return docs.where(text.isNull() | ~text.rlike(r"\p{L}")).select(F.col(id_col).cast("long").alias("doc_id"))
 
 
 def _featurise(batches):

@@ -99,6 +99,10 @@ def test_contamination_equals_brute_force(spark, docs, empty):
     got = decontamination.find_contamination(docs, bench)
     assert sorted((r["doc_id"], r["item_id"]) for r in got.collect()) == sorted(due)
     assert len(due) >= 5
+    # A short item is found although a long one has the same id.
+    twice = bench.unionByName(bench.where("item_id = 1").selectExpr("item_id", f"'{prose(900)}' AS text"))
+    again = decontamination.find_contamination(docs, twice)
+    assert sorted((r["doc_id"], r["item_id"]) for r in again.collect()) == sorted(due)
     assert decontamination.find_contamination(empty, bench).count() == 0
     assert decontamination.find_contamination(docs, bench.limit(0)).count() == 0
 
@@ -256,3 +260,10 @@ def test_resampling_prefers_texts_like_the_target(spark, empty):
     kept = {i for i, r in got.items() if r["kept"]}
     assert len(got) == 122 and len(kept) == 49 and not kept & set(range(60, 120))
     assert resampling.resample(empty, target, 0.4).count() == 0
+
+
+def test_digits_and_fractions_are_no_letters(spark):
+    texts = ["\u00bd \u00b2 12", None, "", "_ 3", "\u2163 7", "\u65e5 1", "a", "1 \u00e9"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert sorted(r["doc_id"] for r in language.without_letter(docs).collect()) == [0, 1, 2, 3, 4]
+    assert [language.has_letter(t) for t in texts] == [False] * 5 + [True] * 3
