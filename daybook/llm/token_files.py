@@ -38,6 +38,7 @@ FOOTER = np.dtype([("width", "<u8"), ("tokens", "<u8"), ("docs", "<u8"), ("witho
 MANIFEST = "shard int, path string, docs long, tokens long"
 ROWS_AT_ONCE = 256
 READ_TOKENS = 1 << 22
+REMEMBERED = 800_000  # words, about 150 bytes each
 
 
 def open_store(path: str) -> tuple[fs.FileSystem, str]:
@@ -68,7 +69,7 @@ class TextEncoder:
         self.dtype = np.dtype("<u2" if size <= 1 << 16 else "<u4")
         lengths = np.zeros(size, np.int64)  # a byte-level token has a character for each byte
         lengths[list(vocab.values())] = list(map(len, vocab))
-        self.words = WordIds(self._ids, lengths, self.dtype)
+        self.words = WordIds(self._ids, lengths, self.dtype, remembered=REMEMBERED)
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, np.int64)

@@ -22,12 +22,13 @@ class WordIds:
     bytes that each id stands for, which tells where words end when many are
     encoded as one text.
 
-    When ``ids`` is full, it becomes ``older``; words met again move back, the
-    others go with the next change.
+    When ``ids`` holds ``remembered`` words, it becomes ``older``; words met again
+    move back, the others go with the next change.
     """
 
     def __init__(self, encode: Callable[[list[str]], list[np.ndarray]], token_bytes: np.ndarray,
-                 dtype: np.dtype, space: str = " "):
+                 dtype: np.dtype, space: str = " ", remembered: int = REMEMBERED):
+        self.remembered = remembered
         self.encode, self.token_bytes, self.dtype, self.space = encode, token_bytes, dtype, space
         self.ids: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
@@ -59,7 +60,7 @@ class WordIds:
         """The ids of each list of words."""
         needed = set().union(*split)
         new = needed.difference(self.ids)
-        if len(self.ids) + len(new) > REMEMBERED:
+        if len(self.ids) + len(new) > self.remembered:
             self.ids, self.older, new = {}, self.ids, needed
         met = {word: self.older[word] for word in new if word in self.older}
         self.ids.update(met)
