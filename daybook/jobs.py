@@ -281,6 +281,12 @@ def _corrected_kpi(spark, source_dir, days) -> DataFrame:
     return kpi.active_users_7d(spark, snap, semantics=CORRECTED, days=days)
 
 
+def _daily_rates(spark, source_dir, days) -> DataFrame:
+    """The corrected active rate of each day of a period without gaps."""
+    clean = load_clean(spark, source_dir)
+    return kpi.active_rate_by_day(lifecycle.account_status_history(clean), clean.transactions, days[0], days[-1])
+
+
 def kpi_headline(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Headline tile of the active-users dashboard."""
     as_of = as_date(as_of)
@@ -296,7 +302,7 @@ def active_rate_vs_target(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS
                           days: int = 90, target: float = 0.6) -> DataFrame:
     """Trailing daily active rate against a target."""
     listed = reports.trailing_days(as_of, days)
-    return reports.active_rate_vs_target(_corrected_kpi(spark, source_dir, listed), target)
+    return reports.active_rate_vs_target(_daily_rates(spark, source_dir, listed), target)
 
 
 def weekly_active_summary(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
@@ -312,11 +318,18 @@ def active_inactive_split(spark: SparkSession, source_dir: str,
     return reports.active_inactive_split(_corrected_kpi(spark, source_dir, [as_of]), as_of)
 
 
+def active_rate_drivers(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, days: int = 7) -> DataFrame:
+    """How much each user group added to the change of the active rate."""
+    after = as_date(as_of)
+    before = after - timedelta(days=days)
+    return kpi.active_rate_drivers(_corrected_on(spark, source_dir, [before, after]), before, after)
+
+
 def weekday_pattern(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
                     days: int = 90) -> DataFrame:
     """Mean active rate per weekday over a trailing period."""
     listed = reports.trailing_days(as_of, days)
-    return reports.weekday_pattern(_corrected_kpi(spark, source_dir, listed))
+    return reports.weekday_pattern(_daily_rates(spark, source_dir, listed))
 
 
 def volume_headline(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -412,6 +425,22 @@ def transaction_anomaly_days(spark: SparkSession, source_dir: str, start=DEFAULT
     return behaviour.anomaly_days(read_sources(spark, source_dir).transactions, start, end, multiple)
 
 
+def dormancy_reactivation(spark: SparkSession, source_dir: str, start="2020-03-02", end="2020-08-30",
+                          min_idle_days: int = 30, store_dir: str | None = None) -> DataFrame:
+    """Accounts that transact again after a long pause.
+
+    The rows are stored as ``accounts``, and their number in each week as ``weeks``.
+    """
+    clean = load_clean(spark, source_dir)
+    root = _store_root(spark, store_dir, "reactivation", source_dir)
+    path = store.subfolder(root, "accounts")
+    behaviour.reactivations(lifecycle.account_status_history(clean), clean.accounts, clean.transactions,
+                            start, end, min_idle_days).write.mode("overwrite").parquet(path)
+    found = spark.read.parquet(path)
+    behaviour.reactivations_per_week(found).write.mode("overwrite").parquet(store.subfolder(root, "weeks"))
+    return found
+
+
 def closure_survival(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Share of accounts not yet closed at each age, per account type."""
     return survival.closure_survival(load_clean(spark, source_dir), as_of)
@@ -549,11 +578,14 @@ def fact_source_reconciliation(spark: SparkSession, source_dir: str, start=DEFAU
 
 def account_current_state_upsert(spark: SparkSession, source_dir: str, day=DEFAULT_AS_OF,
                                  start=DEFAULT_START, store_dir: str | None = None) -> DataFrame:
-    """Merge each day's corrected snapshot into a one-row-per-account state table."""
+    """Merge each day's corrected snapshot into a one-row-per-account state table.
+
+    The table only moves forward: a day before its newest one gets a table of its own.
+    """
     root = _store_root(spark, store_dir, "current_state", source_dir)
     days = report_days(start, day)
     snap = snapshot_frame(spark, source_dir, days[0], days[-1], CORRECTED).checkpoint(eager=True)
-    path = store.subfolder(root, "account_current_state")
+    path = warehouse.current_state_path(spark, root, days[-1])
     warehouse.merge_current_state(spark, snap, path, days)
     return warehouse.read_current_state(spark, path)
 

@@ -1,4 +1,4 @@
-"""Account behaviour: status changes per day, accounts held per user, and unusual transaction days."""
+"""Account behaviour: status changes per day, accounts held per user, unusual days, and returns after a pause."""
 
 from __future__ import annotations
 
@@ -7,8 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybook.functions.dates import as_date, date_spine, utc_date
-from daybook.operators.fact import positive_transactions
+from daybook.functions.dates import as_date, date_spine, days_between, utc_date
+from daybook.functions.labels import account_type_label
+from daybook.operators.fact import positive_day_history, positive_transactions
 from daybook.sources.ingest import ACCOUNT
 
 
@@ -67,3 +68,31 @@ def anomaly_days(transactions: DataFrame, start, end, multiple: float = 5) -> Da
                           ).select("trans_date", ACCOUNT, "transactions", "source_rows",
                                    (F.col("total") / F.col("days")).alias("trailing_mean"),
                                    (F.col("transactions") * F.col("days") / F.col("total")).alias("ratio"))
+
+
+def reactivations(history: DataFrame, accounts: DataFrame, transactions: DataFrame, start, end,
+                  min_idle_days: int = 30) -> DataFrame:
+    """Days of ``[start, end]`` on which an account transacts after ``min_idle_days`` or more without.
+
+    Each row has the account's status at the end of that day.  The first
+    transaction of an account ends no pause.  ``history`` is the account status
+    history; an account has few periods, so they are joined by account alone.
+    """
+    returned = positive_day_history(transactions, start, end).select(
+        ACCOUNT, F.col("date").alias("reactivation_date"),
+        days_between(F.col("date"), F.col("previous_positive_date")).alias("idle_days")
+    ).where(F.col("idle_days") >= min_idle_days)
+    status = returned.join(history, ACCOUNT).where(
+        utc_date(F.col("valid_from")) <= F.col("reactivation_date")).groupBy(
+        ACCOUNT, "user_id_hashed", "reactivation_date", "idle_days").agg(
+        F.max_by("status", "period_number").alias("account_status"))
+    types = accounts.select(ACCOUNT, account_type_label(F.col("account_type")).alias("account_type"))
+    return status.join(types, ACCOUNT).select(
+        F.next_day(F.date_sub("reactivation_date", 1), "Sunday").alias("week_ending"), ACCOUNT,
+        "user_id_hashed", "account_type", "account_status", "reactivation_date", "idle_days")
+
+
+def reactivations_per_week(reactivated: DataFrame) -> DataFrame:
+    """Accounts that came back in each week, with their mean pause."""
+    return reactivated.groupBy("week_ending").agg(
+        F.count_distinct(ACCOUNT).alias("accounts"), F.avg("idle_days").alias("mean_idle_days"))

@@ -9,12 +9,18 @@ known before the job runs, so it is broadcast into the date spine join.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daybook.functions.dates import as_date, date_spine, utc_date
+from daybook.functions.labels import account_maturity
 from daybook.functions.numeric import guarded_ratio
+from daybook.operators.fact import positive_transactions
 from daybook.operators.snapshot import (AS_WRITTEN, DEFAULT_END, DEFAULT_START, check_semantics,
                                         report_days)
+from daybook.sources.ingest import ACCOUNT
 
 KPI_COLUMNS = [
     "metric_date", "total_users_with_open_accounts", "active_users_7d", "active_rate_7d",
@@ -98,3 +104,88 @@ def active_users_7d(spark: SparkSession, snapshot: DataFrame, start=DEFAULT_STAR
         guarded_ratio(F.col("total_transactions_7d"), F.col("active_accounts_7d"), 2)
         .alias("avg_transactions_per_active_account"),
     )
+
+
+def active_rate_by_day(history: DataFrame, transactions: DataFrame, start, end) -> DataFrame:
+    """Users with an open account, active ones and their rate, for every day of ``[start, end]``.
+
+    The same figures as the corrected KPI, from the days on which something
+    changes: an account opens or closes, transacts, or last transacted a week
+    ago.  A first pass turns them into changes of each account's state, a second
+    into changes of each user's; a running total over the days adds those up.
+    Accounts without events in the range cost one row, however long it is.
+    ``history`` is the account status history.
+    """
+    start, end = as_date(start), as_date(end)
+    first = F.lit(start)  # what happened before only sets the state to begin with
+    periods = history.select(
+        ACCOUNT, "user_id_hashed", F.greatest(utc_date(F.col("valid_from")), first).alias("day"),
+        F.struct("period_number", "status").alias("period"))
+    used = positive_transactions(transactions).where(
+        F.col("date").between(F.lit(start - dt.timedelta(days=6)), F.lit(end))).select(ACCOUNT, "date").distinct()
+    weeks = used.select(ACCOUNT, F.inline(F.array(
+        F.struct(F.greatest("date", first).alias("day"), F.lit(1).alias("used_days")),
+        F.struct(F.date_add("date", 7).alias("day"), F.lit(-1).alias("used_days")))))
+    points = (periods.unionByName(weeks, allowMissingColumns=True).where(F.col("day") <= F.lit(end))
+              .groupBy(ACCOUNT, "day").agg(F.max("user_id_hashed").alias("user_id_hashed"),
+                                           F.max("period").alias("period"),
+                                           F.coalesce(F.sum("used_days"), F.lit(0)).alias("used_days")))
+
+    per_account = f"OVER (PARTITION BY {ACCOUNT} ORDER BY day)"
+    accounts = points.selectExpr(
+        ACCOUNT, "day", f"last(user_id_hashed, true) {per_account} AS user_id_hashed",
+        f"int(coalesce(last(period, true) {per_account}.status = 'OPEN', false)) AS is_open",
+        f"int(sum(used_days) {per_account} > 0) AS is_used",
+    ).withColumn("is_active", F.col("is_open") * F.col("is_used"))
+    moved = accounts.selectExpr(
+        "user_id_hashed", "day", f"is_open - lag(is_open, 1, 0) {per_account} AS opened",
+        f"is_active - lag(is_active, 1, 0) {per_account} AS activated").where("opened <> 0 OR activated <> 0")
+
+    per_user = "OVER (PARTITION BY user_id_hashed ORDER BY day)"
+    users = moved.groupBy("user_id_hashed", "day").agg(
+        F.sum("opened").alias("opened"), F.sum("activated").alias("activated")).selectExpr(
+        "user_id_hashed", "day", f"int(sum(opened) {per_user} > 0) AS is_open",
+        f"int(sum(activated) {per_user} > 0) AS is_active")
+    daily = users.selectExpr(
+        "day AS metric_date", f"is_open - lag(is_open, 1, 0) {per_user} AS users",
+        f"is_active - lag(is_active, 1, 0) {per_user} AS active").groupBy("metric_date").agg(
+        F.sum("users").alias("users"), F.sum("active").alias("active"))
+    totals = date_spine(history.sparkSession, start, end).join(daily, "metric_date", "left").na.fill(0).selectExpr(
+        "metric_date", "sum(users) OVER (ORDER BY metric_date) AS total_users_with_open_accounts",
+        "sum(active) OVER (ORDER BY metric_date) AS active_users_7d")
+    return totals.withColumn("active_rate_7d", guarded_ratio(
+        F.col("active_users_7d"), F.col("total_users_with_open_accounts"), 6))
+
+
+def active_rate_drivers(snapshot: DataFrame, before, after) -> DataFrame:
+    """What each user group adds to the change of the 7-day active rate between two days.
+
+    Users with an open account are grouped by the number of accounts they hold
+    open, by the mix of types, and by the maturity of the oldest.  ``mix_effect``
+    is what a group adds by growing or shrinking, ``rate_effect`` by becoming
+    more or less active, both in percentage points; they add up to the whole
+    change in each dimension.  ``snapshot`` is the corrected one of both days.
+    """
+    before, after = F.lit(as_date(before)), F.lit(as_date(after))
+    users = snapshot.where("current_status = 'OPEN'").groupBy("metric_date", "user_id_hashed").agg(
+        F.count("*").alias("accounts"), F.max("days_active").alias("age"),
+        F.array_join(F.array_sort(F.collect_set("account_type")), " + ").alias("type_mix"),
+        F.max(F.col("transactions_last_7d") > 0).alias("active"))
+    groups = {"open_accounts": F.col("accounts").cast("string"), "type_mix": F.col("type_mix"),
+              "maturity": account_maturity(F.col("age"))}
+    placed = users.select("metric_date", "active", F.inline(F.array(*[
+        F.struct(F.lit(name).alias("dimension"), group.alias("segment")) for name, group in groups.items()])))
+    earlier, later = F.col("metric_date") == before, F.col("metric_date") == after
+    counts = placed.groupBy("dimension", "segment").agg(
+        F.count_if(earlier).alias("users_before"), F.count_if(earlier & F.col("active")).alias("active_before"),
+        F.count_if(later).alias("users_after"), F.count_if(later & F.col("active")).alias("active_after"))
+    whole = "OVER (PARTITION BY dimension)"
+    rates = counts.selectExpr(
+        "*", f"nullif(sum(users_before) {whole}, 0) AS all_before", f"nullif(sum(users_after) {whole}, 0) AS all_after",
+        f"sum(active_before) {whole} / nullif(sum(users_before) {whole}, 0) AS whole_rate",
+    ).withColumn("rate", F.expr("coalesce(active_before / nullif(users_before, 0), whole_rate)"))
+    return rates.selectExpr(
+        *counts.columns,
+        "100 * (users_after / all_after - users_before / all_before) * (rate - whole_rate) AS mix_effect",
+        # The share of users times their rate is active_after / all_after, also for a group that is gone.
+        "100 * (active_after / all_after - users_after / all_after * rate) AS rate_effect")

@@ -388,6 +388,16 @@ def merge_current_state(spark: SparkSession, corrected_snapshot: DataFrame, path
         store.merge_by_key(spark, rows, path, [ACCOUNT])
 
 
+def current_state_path(spark: SparkSession, root: str, day) -> str:
+    """Where the state as of ``day`` is kept: the current table, unless that is newer already."""
+    path = store.subfolder(root, "account_current_state")
+    if store.path_exists(spark, path):
+        newest = read_current_state(spark, path).agg(F.max("state_date")).first()[0]
+        if newest is not None and newest > as_date(day):
+            return store.subfolder(root, f"account_state_{as_date(day).isoformat()}")
+    return path
+
+
 def read_current_state(spark: SparkSession, path: str) -> DataFrame:
     return store.read_keyed(spark, path).select(*STATE_COLUMNS)
 
