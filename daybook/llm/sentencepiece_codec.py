@@ -224,3 +224,22 @@ def encode_documents(docs: DataFrame, model: bytes, threads: int = 2, id_col: st
                        F.col(text_col).cast("string").alias("text"))
     return map_texts(slim, encode, "doc_id long, n_tokens long, parity boolean, "
                                    "round_trip boolean, ids array<int>")
+
+
+def decode_documents(coded: DataFrame, model: bytes, id_col: str = "doc_id", ids_col: str = "ids") -> DataFrame:
+    """Turn the ids of every document back into text: (doc_id, text), one row per input row.
+
+    The text is the normalised one, as that is what was encoded.  No ids, or
+    null, give an empty text.
+    """
+
+    def decode(batches):
+        own = codec(model)
+        for batch in batches:
+            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(at, ROWS_AT_ONCE)
+                texts = own.decode_batch([ids or [] for ids in part.column(1).to_pylist()])
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(texts, pa.string())], ["doc_id", "text"])
+
+    slim = coded.select(F.col(id_col).cast("long").alias("doc_id"), F.col(ids_col).cast("array<int>").alias("ids"))
+    return map_texts(slim, decode, "doc_id long, text string")

@@ -114,6 +114,11 @@ def test_sentencepiece_parity_and_round_trip(docs, empty):
     assert len(rows) == len(ROWS) + 1 and all(r["parity"] and r["round_trip"] for r in rows.values())
     texts = [t or "" for _, t in ROWS]
     assert sentencepiece_codec.Codec(model).decode_batch([rows[i]["ids"] for i, _ in ROWS]) == texts
+    coded = sentencepiece_codec.encode_documents(docs, model).selectExpr(
+        "doc_id", "IF(n_tokens = 0, NULL, ids) AS ids", "'x' AS text")
+    back = by_id(sentencepiece_codec.decode_documents(coded, model))
+    assert len(back) == len(rows) and [back[i]["text"] for i, _ in ROWS] == texts
+    assert sentencepiece_codec.decode_documents(coded.limit(0), model).count() == 0
     assert sentencepiece_codec.encode_documents(empty, model).count() == 0
 
 
