@@ -131,7 +131,8 @@ def drop_template_lines(docs: DataFrame, min_docs: int = 10, depth: int = 3, min
     so no content is lost altogether.  Returns (doc_id, n_lines, n_dropped,
     text), one row per input row.  Lines end at a line feed; blank lines stay.
     A null text stays null and counts as one line.  Rows without an id keep all
-    their lines.
+    their lines.  No two rows may share an id: places in one text would be
+    looked up in the other.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     named = texts.where("doc_id IS NOT NULL")

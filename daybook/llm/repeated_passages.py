@@ -193,7 +193,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, k: int = 20,
     words also start in a document with a smaller id.  Windows are judged on
     the input, not on what is left.  Words are runs of anything but ASCII white
     space, taken unchanged; the kept ones are joined by one space.  A null text
-    has no words.  Rows without an id keep all their words.
+    has no words.  Rows without an id keep all their words.  No two rows may share an id: places in one text would be
+    looked up in the other.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"),
                         F.col(text_col).cast("string").alias("text"))
