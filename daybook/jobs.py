@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions.dates import as_date
 from daybook.operators import (approx, behaviour, churn, fact, kpi, lifecycle, metrics, reports,
-                               segments, snapshot, survival, views)
+                               segments, snapshot, survival, usage_shift, views)
 from daybook.operators.snapshot import (AS_WRITTEN, CORRECTED, DEFAULT_END, DEFAULT_START,
                                         check_semantics, report_days)
 from daybook.plans import dashboard, publish, store, warehouse
@@ -441,6 +441,13 @@ def dormancy_reactivation(spark: SparkSession, source_dir: str, start="2020-03-0
     return found
 
 
+def usage_shift_detection(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
+                          min_score: float = 12) -> DataFrame:
+    """Open accounts that are lastingly used more or less often than before, and since when."""
+    return usage_shift.usage_shifts(_corrected_on(spark, source_dir, [as_of]),
+                                    read_sources(spark, source_dir).transactions, as_of, min_score)
+
+
 def closure_survival(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Share of accounts not yet closed at each age, per account type."""
     return survival.closure_survival(load_clean(spark, source_dir), as_of)

@@ -743,6 +743,38 @@ SELECT * FROM (
 )""", "corrected")
 
 
+def _log_likelihood(days: str, active: str) -> str:
+    return (f"(CASE WHEN {active} = 0 OR {active} = {days} THEN 0 ELSE {active} * ln({active} / {days}) "
+            f"+ ({days} - {active}) * ln(({days} - {active}) / {days}) END)")
+
+
+# Every split of every open account's last 180 days is tried.
+USAGE_SHIFTS_SQL = with_snapshot("""
+, used_days AS (
+  SELECT DISTINCT account_id_hashed, date FROM account_transactions WHERE transactions_num > 0),
+periods AS (
+  SELECT account_id_hashed, user_id_hashed,
+    greatest(CAST(created_ts AS DATE), DATE '2020-08-12' - 179) AS first
+  FROM s WHERE current_status = 'OPEN' AND metric_date = DATE '2020-08-12'),
+period_days AS (
+  SELECT p.*, CAST(g.day AS DATE) AS day, CAST(d.date IS NOT NULL AS INTEGER) AS active
+  FROM periods p JOIN (SELECT unnest(generate_series(DATE '2020-08-12' - 179, DATE '2020-08-12', INTERVAL 1 DAY)) AS day) g
+    ON g.day >= p.first
+  LEFT JOIN used_days d ON d.account_id_hashed = p.account_id_hashed AND d.date = g.day),
+split_counts AS (
+  SELECT *, day - first AS m1, DATE '2020-08-12' - day + 1 AS m2,
+    sum(active) OVER (PARTITION BY account_id_hashed ORDER BY day) - active AS x1,
+    sum(active) OVER (PARTITION BY account_id_hashed) AS x FROM period_days),
+scores AS (
+  SELECT *, 2 * (""" + _log_likelihood("m1", "x1") + " + " + _log_likelihood("m2", "(x - x1)")
+    + " - " + _log_likelihood("(m1 + m2)", "x") + """) AS score FROM split_counts WHERE m1 >= 14 AND m2 >= 14)
+SELECT account_id_hashed, user_id_hashed, day AS shift_date, m1 AS days_before,
+  CAST(x1 AS BIGINT) AS active_days_before, m2 AS days_after, CAST(x - x1 AS BIGINT) AS active_days_after, score
+FROM (SELECT *, max(score) OVER (PARTITION BY account_id_hashed) AS top FROM scores)
+WHERE top >= 12 AND score >= top - 1e-9
+QUALIFY row_number() OVER (PARTITION BY account_id_hashed ORDER BY day) = 1""", "corrected", "2020-08-12", "2020-08-12")
+
+
 def reference_queries() -> dict[str, str]:
     """Reference SQL per query name, for the queries whose result SQL can state."""
     out = {
@@ -793,5 +825,6 @@ def reference_queries() -> dict[str, str]:
         "closure_survival": CLOSURE_SURVIVAL_SQL,
         "closed_account_activity": CLOSED_ACCOUNT_ACTIVITY_SQL,
         "monthly_user_growth": MONTHLY_USER_GROWTH_SQL,
+        "usage_shift_detection": USAGE_SHIFTS_SQL,
     }
     return out
