@@ -20,7 +20,7 @@ from daybook.operators import (approx, behaviour, churn, fact, kpi, lifecycle, m
                                segments, snapshot, survival, usage_shift, views)
 from daybook.operators.snapshot import (AS_WRITTEN, CORRECTED, DEFAULT_END, DEFAULT_START,
                                         check_semantics, report_days)
-from daybook.plans import dashboard, publish, store, warehouse
+from daybook.plans import compaction, dashboard, publish, store, warehouse
 from daybook.session import storage_root
 from daybook.sources import ingest, quality
 from daybook.sources.ingest import CleanSources, clean_sources
@@ -569,6 +569,14 @@ def warehouse_publish(spark: SparkSession, source_dir: str, start=DEFAULT_START,
     return publish.publish(spark, house, end, database)
 
 
+def warehouse_compaction(spark: SparkSession, source_dir: str, start=DEFAULT_START, end=DEFAULT_END,
+                         mode: str = AS_WRITTEN, target_mb: float = 128, store_dir: str | None = None) -> DataFrame:
+    """Rewrite the stored dates into few files ordered by account; dates not stored yet are loaded first."""
+    house = _warehouse(spark, store_dir, mode, source_dir)
+    warehouse.resume_backfill(spark, load_clean(spark, source_dir), house, start, end)
+    return compaction.compact(spark, house, as_date(start), as_date(end), target_mb)
+
+
 def fact_source_reconciliation(spark: SparkSession, source_dir: str, start=DEFAULT_START,
                                end=DEFAULT_END, store_dir: str | None = None) -> DataFrame:
     """Positive source rows against the stored transaction fact per day, drops by reason.

@@ -7,6 +7,9 @@
   overwrite); other stored dates are untouched.
 * Rows are gathered by date before they are written and sorted by account, so a
   date has one file, or several of a fitting size, and not one from every task.
+* A date can also have a rewritten copy in another folder (:func:`use_copies`).
+  A small log says which copy readers get, so they change over at once and never
+  find a date missing or doubled; loading a date again ends the use of its copy.
 * Rows per requested date are counted while writing (``observe``); a
   requested date that came out empty is cleared with a static
   ``INSERT OVERWRITE ... PARTITION`` of no rows, so stale rows never survive.
@@ -95,20 +98,59 @@ def write_dates(spark: SparkSession, df: DataFrame, path: str, partition_column:
     if full_refresh:
         stored = read_dates(spark, path, table_schema(ordered, partition_column), partition_column)
         empty += [r[0] for r in stored.select(partition_column).distinct().collect() if r[0] not in dates]
-    if empty:
-        name = register(spark, path, table_schema(ordered, partition_column), partition_column)
-        columns = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`"
-                            for f in ordered.schema.fields if f.name != partition_column)
-        for day in empty:
-            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({partition_column} = "
-                      f"DATE'{day.isoformat()}') SELECT {columns} WHERE false")
+    schema = table_schema(ordered, partition_column)
+    clear_dates(spark, path, schema, partition_column, empty)
+    replaced = set(current_copies(spark, path)) & {*dates, *empty}
+    if replaced:
+        use_copies(spark, path, sorted(replaced), None)
     return written
 
 
+def clear_dates(spark: SparkSession, path: str, schema: T.StructType, partition_column: str, dates) -> None:
+    """Empty the partitions of ``dates`` in a folder."""
+    if dates:
+        name = register(spark, path, schema, partition_column)
+        columns = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`"
+                            for f in schema.fields if f.name != partition_column)
+    for day in dates:
+        spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({partition_column} = "
+                  f"DATE'{day.isoformat()}') SELECT {columns} WHERE false")
+
+
+def _copies_log(path: str) -> str:
+    return path.rstrip("/") + "_copies/log"
+
+
+def use_copies(spark: SparkSession, path: str, dates, folder: str | None) -> None:
+    """From now on read ``dates`` from ``folder``, or from the table's own folder if None."""
+    rows = spark.createDataFrame([(d, folder) for d in dates], "day date, folder string")
+    (rows.coalesce(1).withColumn("logged_at", F.current_timestamp())
+     .write.mode("append").parquet(_copies_log(path)))
+
+
+def copies_log(spark: SparkSession, path: str) -> list:
+    """All (day, folder) entries so far, oldest first; a few for each date."""
+    if not path_exists(spark, _copies_log(path)):
+        return []
+    log = spark.read.schema("day date, folder string, logged_at timestamp").parquet(_copies_log(path))
+    return [(r.day, r.folder) for r in log.orderBy("logged_at").collect()]
+
+
+def current_copies(spark: SparkSession, path: str) -> dict:
+    """The folder of each date that is read from a copy."""
+    return {day: folder for day, folder in dict(copies_log(spark, path)).items() if folder}
+
+
 def read_dates(spark: SparkSession, path: str, schema: T.StructType,
                partition_column: str, start=None, end=None) -> DataFrame:
     """Read a stored table with its declared schema, pruned to ``[start, end]``."""
     df = spark.read.schema(schema).parquet(path)
+    copies = current_copies(spark, path)
+    if copies:
+        df = df.where(~F.col(partition_column).isin(list(copies)))
+    for folder in sorted(set(copies.values())):
+        days = [d for d, f in copies.items() if f == folder]
+        df = df.unionByName(spark.read.schema(schema).parquet(folder).where(F.col(partition_column).isin(days)))
     if start is not None:
         df = df.where(F.col(partition_column) >= F.lit(as_date(start)))
     if end is not None:
