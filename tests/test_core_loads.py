@@ -8,14 +8,17 @@ window plan, the fold and both semantics.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 import frames
 from built_rows import write_tables
 from daybook import jobs
-from daybook.operators import reference_sql
+from daybook.operators import reference_sql, snapshot
+from daybook.sources.schemas import SOURCE_SCHEMAS
 
 LOADS = {
     "account_snapshot_backfill": (jobs.account_snapshot_backfill,
@@ -92,3 +95,34 @@ def test_built_snapshot_statuses(spark, built_folder):
     assert by_key[("acc-1", "2020-08-12")].transactions_last_7d == 11
     assert by_key[("acc-6", "2020-08-12")].transactions_last_30d == 32
     assert by_key[("acc-2", "2020-08-04")].days_active == 1
+
+
+# Made-up rows of two accounts: one transacts daily for four years, with repeated rows, one now and then.
+LONG_START = dt.date(2016, 9, 1)
+LONG_HISTORY = [("acc-1", LONG_START + dt.timedelta(days=i), i % 5) for i in range(1460) for _ in range(1 + i % 3 // 2)]
+LONG_HISTORY += [("acc-6", LONG_START + dt.timedelta(days=i * i), 1) for i in range(38)]
+
+
+def test_long_history_folds_into_few_rows(spark):
+    rows = snapshot.transaction_rows(spark.createDataFrame(LONG_HISTORY, SOURCE_SCHEMAS["account_transactions"]))
+    # Whole history: three rows of 512 days at most. The two windows of one report day add two.
+    one_day = snapshot.folded_transactions(rows, [dt.date(2020, 8, 12)]).groupBy("account_id_hashed").agg(
+        F.count("*"), F.sum("tx_days"), F.sum("tx_rows")).collect()
+    want = {a: [(d, n) for b, d, n in LONG_HISTORY if b == a and d <= dt.date(2020, 8, 12)] for a in ("acc-1", "acc-6")}
+    assert {r[0] for r in one_day} == set(want)
+    for account, stretches, days, count in one_day:
+        assert stretches <= 5
+        assert (days, count) == (len({d for d, _ in want[account]}), len(want[account]))
+
+
+@pytest.mark.parametrize("days", [["2020-08-12"], ["2018-01-31", "2018-02-28", "2020-08-12"],
+                                  ["2020-08-05", "2020-08-11", "2020-08-12"]])
+def test_long_history_keeps_every_snapshot_value(spark, tmp_path, days):
+    folder = write_tables(spark, str(tmp_path))
+    spark.createDataFrame(LONG_HISTORY, SOURCE_SCHEMAS["account_transactions"]).write.mode("overwrite").parquet(
+        os.path.join(folder, "account_transactions.parquet"))
+    clean = jobs.load_clean(spark, folder)
+    got = snapshot.account_snapshots(clean, semantics="corrected", days=days).toPandas()
+    for day in days:
+        want = frames.duckdb_result(reference_sql.snapshot_sql("corrected", day, day), folder)
+        frames.assert_same_rows(got[got.metric_date.astype(str) == day], want)
