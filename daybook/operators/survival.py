@@ -42,27 +42,21 @@ def closure_survival(clean: CleanSources, as_of) -> DataFrame:
 def closed_account_activity(history: DataFrame, transactions: DataFrame) -> DataFrame:
     """Closed periods during which an account kept transacting.
 
-    ``history`` is the account status history.  Transactions are summed per
-    account and day, then merged with the starts of the closed periods into one
-    sequence per account.  A running maximum carries the latest earlier start to
-    each day, so no range join is needed, and a busy account brings one row a day.
+    ``history`` is the account status history.  An account has few closed periods,
+    and they don't overlap, so each transaction row meets them by account alone and
+    stays in one at most.  The periods are looked up in memory: rows are neither
+    sorted nor summed before most of them are dropped.
     The days of closing and reopening don't count, as transactions carry no time.
     """
-    closed = history.where("status = 'CLOSED'")
-    days = positive_transactions(transactions).groupBy(ACCOUNT, F.col("date").alias("day")).agg(
-        F.sum("transactions_num").alias("transactions"))
-    starts = closed.select(ACCOUNT, utc_date(F.col("valid_from")).alias("day"), F.lit(None).cast("long").alias(
-        "transactions"), F.struct("valid_from", "valid_to", "user_id_hashed").alias("period"))
-    merged = starts.unionByName(days, allowMissingColumns=True).withColumn("latest", F.expr(
-        f"max(period) OVER (PARTITION BY {ACCOUNT} ORDER BY unix_date(day) "
-        "RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"))
-    inside = merged.where(F.col("transactions").isNotNull() & F.col("latest").isNotNull() & (
-        F.col("latest.valid_to").isNull() | (F.col("day") < utc_date(F.col("latest.valid_to")))))
-    return inside.groupBy(ACCOUNT, F.col("latest.user_id_hashed").alias("user_id_hashed"),
-                          F.col("latest.valid_from").alias("closed_from"),
-                          F.col("latest.valid_to").alias("closed_to")).agg(
+    closed = history.where("status = 'CLOSED'").select(
+        ACCOUNT, "user_id_hashed", F.col("valid_from").alias("closed_from"), F.col("valid_to").alias("closed_to"))
+    inside = positive_transactions(transactions).join(closed.hint("shuffle_hash"), ACCOUNT).where(
+        (F.col("date") > utc_date(F.col("closed_from")))
+        & (F.col("closed_to").isNull() | (F.col("date") < utc_date(F.col("closed_to")))))
+    period = [ACCOUNT, "user_id_hashed", "closed_from", "closed_to"]
+    return inside.groupBy(*period, "date").agg(F.sum("transactions_num").alias("transactions")).groupBy(*period).agg(
         F.count("*").alias("transaction_days"), F.sum("transactions").alias("transactions"),
-        F.min("day").alias("first_transaction_date"), F.max("day").alias("last_transaction_date"))
+        F.min("date").alias("first_transaction_date"), F.max("date").alias("last_transaction_date"))
 
 
 def monthly_user_growth(clean: CleanSources, as_of) -> DataFrame:
