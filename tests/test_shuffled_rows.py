@@ -15,6 +15,7 @@ from daybook import jobs
 
 REPORTS = [
     jobs.closed_account_activity,
+    jobs.source_quality_report,
 ]
 
 
