@@ -343,20 +343,18 @@ def monthly_volume_by_type(transactions: DataFrame, accounts: DataFrame, start,
     """Monthly volume and transacting accounts per account type label.
 
     Counts the rows the corrected transaction fact holds for ``[start, end]``:
-    positive rows of accepted accounts on or after their creation day.  Rows
-    are summed per account-day before the join, so the join carries at most
-    one row per account and day.
+    positive rows of accepted accounts on or after their creation day.  Accounts
+    are looked up in memory, so rows are neither sorted nor summed before they are
+    added up per month.
     """
     start, end = as_date(start), as_date(end)
-    per_day = (positive_transactions(transactions)
-               .where(F.col("date").between(F.lit(start), F.lit(end)))
-               .groupBy(ACCOUNT, "date").agg(F.sum("transactions_num").alias("volume")))
+    rows = positive_transactions(transactions).where(F.col("date").between(F.lit(start), F.lit(end)))
     known = accounts.select(ACCOUNT, "created_date",
                             labels.account_type_label(F.col("account_type")).alias("account_type"))
-    joined = per_day.join(known, ACCOUNT).where(F.col("date") >= F.col("created_date"))
+    joined = rows.join(known.hint("shuffle_hash"), ACCOUNT).where(F.col("date") >= F.col("created_date"))
     per_account_month = joined.groupBy(F.trunc(F.col("date"), "month").alias("month_start"),
                                        "account_type", ACCOUNT).agg(
-        F.sum("volume").alias("volume"))
+        F.sum("transactions_num").alias("volume"))
     return per_account_month.groupBy("month_start", "account_type").agg(
         F.sum("volume").cast("long").alias("transactions"),
         F.count(F.lit(1)).cast("long").alias("accounts"))

@@ -16,6 +16,7 @@ from daybook import jobs
 REPORTS = [
     jobs.closed_account_activity,
     jobs.source_quality_report,
+    jobs.monthly_volume_by_type,
 ]
 
 
