@@ -17,6 +17,7 @@ REPORTS = [
     jobs.closed_account_activity,
     jobs.source_quality_report,
     jobs.monthly_volume_by_type,
+    jobs.active_rate_vs_target,
 ]
 
 
