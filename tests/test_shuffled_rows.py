@@ -27,3 +27,8 @@ def test_rows_travel_by_account(spark, tmp_path, report):
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(account_id_hashed#" in plan
     assert not re.search(r"hashpartitioning\(account_id_hashed#\d+, date#", plan)
+
+
+def test_report_days_are_listed_after_the_shuffle(spark, tmp_path):
+    plan = jobs.account_engagement(spark, write_tables(spark, str(tmp_path)))._jdf.queryExecution().executedPlan().toString()
+    assert 0 < plan.index("Generate explode(") < plan.index("Exchange hashpartitioning(account_id_hashed#")
