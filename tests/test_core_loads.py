@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 import frames
 from built_rows import write_tables
 from daybook import jobs
-from daybook.operators import reference_sql, snapshot
+from daybook.operators import fact, reference_sql, snapshot
 from daybook.sources.schemas import SOURCE_SCHEMAS
 
 LOADS = {
@@ -126,3 +127,14 @@ def test_long_history_keeps_every_snapshot_value(spark, tmp_path, days):
     for day in days:
         want = frames.duckdb_result(reference_sql.snapshot_sql("corrected", day, day), folder)
         frames.assert_same_rows(got[got.metric_date.astype(str) == day], want)
+
+
+def test_fact_shuffles_only_days_with_transactions(spark, built_folder, tmp_path):
+    clean = jobs.load_clean(spark, built_folder)
+    snapshot.account_snapshots(clean).write.parquet(str(tmp_path / "snapshot"))
+    stored = spark.read.parquet(str(tmp_path / "snapshot"))
+    rows = fact.transaction_fact(clean.transactions, stored, "2020-08-01", "2020-08-12")
+    assert re.search(r"days_since_last_transaction#\d+L = 0", rows._jdf.queryExecution().executedPlan().toString())
+    assert sorted((r.account_id_hashed, str(r.trans_date), r.transactions_num) for r in rows.collect()) == [
+        ("acc-1", "2020-08-10", 4), ("acc-1", "2020-08-10", 7), ("acc-2", "2020-08-04", 1),
+        ("acc-5", "2020-08-08", 12), ("acc-6", "2020-08-12", 30)]
