@@ -7,9 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybook.functions.dates import as_date, date_spine, days_between, utc_date
+from daybook.functions.dates import as_date, date_spine, utc_date
 from daybook.functions.labels import account_type_label
-from daybook.operators.fact import positive_day_history, positive_transactions
+from daybook.operators.fact import positive_transactions
 from daybook.sources.ingest import ACCOUNT
 
 
@@ -70,6 +70,26 @@ def anomaly_days(transactions: DataFrame, start, end, multiple: float = 5) -> Da
                                    (F.col("transactions") * F.col("days") / F.col("total")).alias("ratio"))
 
 
+def _returns(transactions: DataFrame, start, end, min_idle_days: int) -> DataFrame:
+    """Each account's positive days of ``[start, end]`` that end a pause, with its length.
+
+    An account's days travel as bits, 64 to a row, and all days before ``start``
+    as the last of them.
+    """
+    rows = positive_transactions(transactions).where(F.col("date") <= F.lit(end)).selectExpr(
+        ACCOUNT, "date", f"datediff(date, DATE'{start}') AS n").selectExpr(
+        ACCOUNT, "date", "IF(n < 0, -1, n div 64) AS word", "IF(n < 0, 0L, shiftleft(1L, n % 64)) AS bit")
+    words = rows.groupBy(ACCOUNT, "word").agg(F.bit_or("bit").alias("bits"), F.max("date").alias("last_day"))
+    listed = words.selectExpr(
+        ACCOUNT, f"lag(last_day) OVER (PARTITION BY {ACCOUNT} ORDER BY word) AS before",
+        f"transform(filter(sequence(0, 63), n -> getbit(bits, n) = 1), "
+        f"n -> date_add(DATE'{start}', CAST(word * 64 + n AS INT))) AS days")
+    pauses = listed.selectExpr(ACCOUNT, (
+        "inline(transform(days, (day, i) -> struct(day AS reactivation_date, "
+        "CAST(datediff(day, IF(i = 0, before, get(days, i - 1))) AS BIGINT) AS idle_days)))"))
+    return pauses.where(F.col("idle_days") >= min_idle_days)
+
+
 def reactivations(history: DataFrame, accounts: DataFrame, transactions: DataFrame, start, end,
                   min_idle_days: int = 30) -> DataFrame:
     """Days of ``[start, end]`` on which an account transacts after ``min_idle_days`` or more without.
@@ -78,10 +98,7 @@ def reactivations(history: DataFrame, accounts: DataFrame, transactions: DataFra
     transaction of an account ends no pause.  ``history`` is the account status
     history; an account has few periods, so they are joined by account alone.
     """
-    returned = positive_day_history(transactions, start, end).select(
-        ACCOUNT, F.col("date").alias("reactivation_date"),
-        days_between(F.col("date"), F.col("previous_positive_date")).alias("idle_days")
-    ).where(F.col("idle_days") >= min_idle_days)
+    returned = _returns(transactions, as_date(start), as_date(end), min_idle_days)
     status = returned.join(history, ACCOUNT).where(
         utc_date(F.col("valid_from")) <= F.col("reactivation_date")).groupBy(
         ACCOUNT, "user_id_hashed", "reactivation_date", "idle_days").agg(

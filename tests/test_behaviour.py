@@ -49,3 +49,22 @@ def test_anomaly_days(spark):
     frame = spark.createDataFrame(rows, "account_id_hashed string, date date, transactions_num long")
     got = [tuple(r) for r in behaviour.anomaly_days(frame, day, day).collect()]
     assert got == [(day, "a", 11, 2, 2.0, 5.5)]
+
+
+def test_returns_after_a_pause_over_a_long_history(spark):
+    """Made-up days with pauses of 1 to 40 days, and one long before the range."""
+    start, end = dt.date(2020, 3, 2), dt.date(2020, 8, 30)
+    days = [dt.date(2018, 1, 1)] + [dt.date(2019, 12, 1) + dt.timedelta(days=n * (n + 1) // 2) for n in range(41)]
+    rows = [(account, d, n) for account, n in (("a", 1), ("b", 2)) for d in days[::n]]
+    rows += [("a", d + dt.timedelta(days=1), 0) for d in days]
+    frame = spark.createDataFrame(rows, "account_id_hashed string, date date, transactions_num long")
+    history = spark.sql("SELECT id AS account_id_hashed, 'u' AS user_id_hashed, 'OPEN' AS status, 1 AS period_number, "
+                        "TIMESTAMP'2018-01-01' AS valid_from FROM VALUES 'a', 'b' AS t(id)")
+    accounts = spark.sql("SELECT id AS account_id_hashed, 'uk_retail' AS account_type FROM VALUES 'a', 'b' AS t(id)")
+    found = behaviour.reactivations(history, accounts, frame, start, end, 20)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "bit_or(" in plan, "days must travel as bits, not in a row each"
+    want = {(account, day, (day - before).days) for account, n in (("a", 1), ("b", 2))
+            for before, day in zip(days[::n], days[::n][1:]) if start <= day <= end and (day - before).days >= 20}
+    got = [(r.account_id_hashed, r.reactivation_date, r.idle_days) for r in found.collect()]
+    assert set(got) == want and len(got) == len(want) == 7
