@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import pyarrow.parquet as pq
 import pytest
 from daybook import jobs
 from daybook.operators.snapshot import AS_WRITTEN, report_days
 from daybook.plans import store, warehouse
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 DAYS = ("2020-08-03", "2020-08-05")
 
@@ -80,3 +82,15 @@ def test_a_date_has_one_file_ordered_by_account(spark, tmp_path):
         file, = stored_files(spark, path, day)
         accounts = [r[0] for r in spark.read.parquet(file).select("account_id_hashed").collect()]
         assert accounts == sorted(accounts) and len(accounts) > 1300
+
+
+def test_metrics_keep_the_files_of_the_snapshot(spark, clean, tmp_path, monkeypatch):
+    """Their rows lie by date already, so only the snapshot is gathered; ids are stored in few bytes."""
+    gathered, hint = [], DataFrame.hint
+    monkeypatch.setattr(DataFrame, "hint", lambda df, name, *by: gathered.append(name) or hint(df, name, *by))
+    house = warehouse.Warehouse(str(tmp_path), AS_WRITTEN)
+    warehouse.load_table(spark, clean, house, "dim_account_metrics_daily", *DAYS)
+    assert gathered == ["rebalance"]
+    for day in DAYS:
+        file, = stored_files(spark, house.path("dim_account_metrics_daily"), day)
+        assert pq.ParquetFile(file.removeprefix("file://")).metadata.row_group(0).column(0).compression == "ZSTD"
