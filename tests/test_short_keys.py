@@ -14,6 +14,7 @@ from daybook import jobs
 
 REPORTS = [
     jobs.active_user_trend,
+    jobs.top_segments,
 ]
 
 
