@@ -15,6 +15,7 @@ from daybook import jobs
 REPORTS = [
     jobs.active_user_trend,
     jobs.top_segments,
+    jobs.weekday_pattern,
 ]
 
 
