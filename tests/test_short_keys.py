@@ -16,6 +16,7 @@ REPORTS = [
     jobs.active_user_trend,
     jobs.top_segments,
     jobs.weekday_pattern,
+    jobs.active_rate_drivers,
 ]
 
 
