@@ -17,6 +17,7 @@ REPORTS = [
     jobs.top_segments,
     jobs.weekday_pattern,
     jobs.active_rate_drivers,
+    jobs.active_users_report_corrected,
 ]
 
 
