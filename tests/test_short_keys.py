@@ -18,6 +18,7 @@ REPORTS = [
     jobs.weekday_pattern,
     jobs.active_rate_drivers,
     jobs.active_users_report_corrected,
+    jobs.activity_segment_evolution,
 ]
 
 
