@@ -19,6 +19,7 @@ REPORTS = [
     jobs.active_rate_drivers,
     jobs.active_users_report_corrected,
     jobs.activity_segment_evolution,
+    jobs.churn_risk,
 ]
 
 
