@@ -20,6 +20,7 @@ REPORTS = [
     jobs.active_users_report_corrected,
     jobs.activity_segment_evolution,
     jobs.churn_risk,
+    jobs.engagement_trend,
 ]
 
 
