@@ -21,6 +21,7 @@ REPORTS = [
     jobs.activity_segment_evolution,
     jobs.churn_risk,
     jobs.engagement_trend,
+    jobs.weekly_active_summary,
 ]
 
 
