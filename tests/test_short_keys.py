@@ -22,6 +22,7 @@ REPORTS = [
     jobs.churn_risk,
     jobs.engagement_trend,
     jobs.weekly_active_summary,
+    jobs.kpi_headline,
 ]
 
 
