@@ -23,6 +23,7 @@ REPORTS = [
     jobs.engagement_trend,
     jobs.weekly_active_summary,
     jobs.kpi_headline,
+    jobs.active_users_report,
 ]
 
 
