@@ -24,6 +24,7 @@ REPORTS = [
     jobs.weekly_active_summary,
     jobs.kpi_headline,
     jobs.active_users_report,
+    jobs.active_inactive_split,
 ]
 
 
