@@ -25,6 +25,7 @@ REPORTS = [
     jobs.kpi_headline,
     jobs.active_users_report,
     jobs.active_inactive_split,
+    jobs.engagement_distribution,
 ]
 
 
