@@ -26,6 +26,7 @@ REPORTS = [
     jobs.active_users_report,
     jobs.active_inactive_split,
     jobs.engagement_distribution,
+    jobs.account_profile,
 ]
 
 
