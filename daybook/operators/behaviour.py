@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.dates import as_date, date_spine, utc_date
+from daybook.functions.keys import short_key
 from daybook.functions.labels import account_type_label
 from daybook.operators.fact import positive_transactions
 from daybook.sources.ingest import ACCOUNT
@@ -41,7 +42,7 @@ def status_transitions(history: DataFrame, start, end) -> DataFrame:
 def multi_account_mix(snapshot: DataFrame) -> DataFrame:
     """Users by number and types of the open accounts they hold, from one day's snapshot."""
     held = F.col("current_status") == "OPEN"
-    users = snapshot.groupBy("user_id_hashed").agg(
+    users = snapshot.groupBy(short_key("user_id_hashed")).agg(
         F.count_if(held).alias("accounts"),
         F.array_join(F.array_sort(F.collect_set(F.when(held, F.col("account_type")))), " + ")
         .alias("type_mix"))

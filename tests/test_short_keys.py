@@ -27,6 +27,7 @@ REPORTS = [
     jobs.active_inactive_split,
     jobs.engagement_distribution,
     jobs.account_profile,
+    jobs.user_multi_account_mix,
 ]
 
 
