@@ -16,18 +16,29 @@ REPORTS = [
     jobs.active_user_trend,
     jobs.top_segments,
     jobs.weekday_pattern,
-    jobs.active_rate_drivers,
     jobs.active_users_report_corrected,
     jobs.activity_segment_evolution,
     jobs.churn_risk,
     jobs.engagement_trend,
     jobs.weekly_active_summary,
     jobs.kpi_headline,
+    jobs.active_rate_drivers,
     jobs.active_users_report,
     jobs.active_inactive_split,
     jobs.engagement_distribution,
+    jobs.velocity_distribution,
+    jobs.approx_activity_quantiles,
+    jobs.maturity_analysis,
+    jobs.status_semantics_diff,
     jobs.account_profile,
+    jobs.account_totals,
+    jobs.lifecycle_distribution,
+    jobs.average_account_age,
+    jobs.status_by_type,
+    jobs.status_distribution,
     jobs.user_multi_account_mix,
+    jobs.reopening_success,
+    jobs.reopening_success_by_quarter,
 ]
 
 
