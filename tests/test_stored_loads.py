@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import pyarrow.parquet as pq
 import pytest
+from built_rows import write_tables
 from daybook import jobs
-from daybook.operators.snapshot import AS_WRITTEN, report_days
+from daybook.operators import snapshot
+from daybook.operators.snapshot import AS_WRITTEN, CORRECTED, report_days
 from daybook.plans import store, warehouse
 from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
@@ -94,3 +96,18 @@ def test_metrics_keep_the_files_of_the_snapshot(spark, clean, tmp_path, monkeypa
     for day in DAYS:
         file, = stored_files(spark, house.path("dim_account_metrics_daily"), day)
         assert pq.ParquetFile(file.removeprefix("file://")).metadata.row_group(0).column(0).compression == "ZSTD"
+
+
+@pytest.mark.parametrize("semantics", [AS_WRITTEN, CORRECTED])
+def test_days_of_an_account_are_gathered_together(spark, tmp_path, monkeypatch, semantics):
+    """Its ids are most of a snapshot row, so they must not travel once for every day."""
+    moved, hint = [], DataFrame.hint
+    monkeypatch.setattr(DataFrame, "hint", lambda df, name, *by: moved.append(df) or hint(df, name, *by))
+    clean, house = jobs.load_clean(spark, write_tables(spark, str(tmp_path / "feeds"))), warehouse.Warehouse(
+        str(tmp_path / "house"), semantics)
+    for days in (report_days("2020-08-01", "2020-08-10"), report_days(days=["2020-03-31", "2020-04-02", "2020-06-30"])):
+        warehouse.load_snapshot(spark, clean, house, days)
+        due = snapshot.account_snapshots(clean, semantics=semantics, days=days)
+        stored = house.read(spark, "dim_accounts").where(F.col("metric_date").isin(days)).select(*due.columns)
+        assert sorted(map(str, stored.collect())) == sorted(map(str, due.collect())) != []
+        assert moved.pop().count() < due.count() and not moved
